@@ -206,3 +206,15 @@ def log_events(batch_rows: DataFrame, outcome_rows: DataFrame, min_level: str =
     rank = F.create_map(*[x for k, v in _LEVELS.items() for x in (F.lit(k), F.lit(v))])
     floor = _LEVELS[min_level.upper()]
     return received.unionByName(per_record).where(rank[F.col("level")] >= F.lit(floor))
+
+
+def wrap_envelopes(rows: DataFrame, id_col: str, fields: tuple[str, ...] = ("id", "mensagem", "autor"),
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Encodes rows as topic envelopes: the inverse of ``unwrap_envelopes``.
+
+    ``body`` is ``{"Type": "Notification", "Message": <JSON text of the
+    fields>}``; null fields are left out. ``message_id`` is ``id_col``.
+    """
+    inner = F.to_json(F.struct(*[F.col(f) for f in fields]))
+    body = F.to_json(F.struct(F.lit("Notification").alias("Type"), inner.alias(ENVELOPE_KEY)))
+    return rows.select(F.col(id_col).alias("message_id"), body.alias("body"), *keep)

@@ -52,3 +52,78 @@ TRANSITIONS = T.StructType([
     T.StructField("changed_at", T.TimestampType()),
     T.StructField("state", T.StringType()),
 ])
+
+# Input tables, read with declared schemas.
+RAW_MESSAGE_LINES = T.StructType([
+    T.StructField("object_key", T.StringType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
+METRIC_SAMPLES = T.StructType([
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("namespace", T.StringType()),
+    T.StructField("metric_name", T.StringType()),
+    T.StructField("dimension_name", T.StringType()),
+    T.StructField("dimension_value", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("unit", T.StringType()),
+])
+
+INGEST_LOG_EVENTS = T.StructType([
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("log_stream", T.StringType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
+
+LOADER_LOG_LINES = T.StructType([
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("log_stream", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
+
+JOB_STATE_EVENTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("time", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("detail_type", T.StringType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("detail", T.StructType([T.StructField(f, T.StringType())
+                                          for f in ("jobName", "jobRunId", "state", "severity", "message")])),
+])
+
+RECEIVE_ATTEMPTS = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("attempted_at", T.TimestampType()),
+    T.StructField("ok", T.BooleanType()),
+])
+
+ALARM_RULES = T.StructType([
+    T.StructField("alarm_name", T.StringType()),
+    T.StructField("namespace", T.StringType()),
+    T.StructField("metric_name", T.StringType()),
+    T.StructField("dimension_name", T.StringType()),
+    T.StructField("dimension_value", T.StringType()),
+    T.StructField("statistic", T.StringType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("period_s", T.IntegerType()),
+    T.StructField("evaluation_periods", T.IntegerType()),
+    T.StructField("comparison", T.StringType()),
+    T.StructField("treat_missing_data", T.StringType()),
+])
+
+TABLES = {
+    "inbound_batches": INBOUND_BATCHES,
+    "raw_message_lines": RAW_MESSAGE_LINES,
+    "curated_messages_prior": CURATED,
+    "metric_samples": METRIC_SAMPLES,
+    "ingest_log_events": INGEST_LOG_EVENTS,
+    "loader_log_lines": LOADER_LOG_LINES,
+    "job_state_events": JOB_STATE_EVENTS,
+    "receive_attempts": RECEIVE_ATTEMPTS,
+    "alarm_rules": ALARM_RULES,
+}
