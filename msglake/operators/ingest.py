@@ -86,7 +86,7 @@ def unwrap_envelopes(decoded: DataFrame) -> DataFrame:
     """
     v = F.col("body_variant")
     kind = json_kind(F.col("body"))
-    msg = F.try_variant_get(v, f"$.{ENVELOPE_KEY}")
+    msg = F.try_variant_get(v, f"$.{ENVELOPE_KEY}", "variant")
     inner = strict_json(F.try_variant_get(msg, "$", "string"))
     msg_is_text = F.schema_of_variant(msg) == "STRING"
     text_value = F.try_variant_get(v, "$", "string")

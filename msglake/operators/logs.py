@@ -86,8 +86,8 @@ def parse_ingest_logs(logs: DataFrame) -> DataFrame:
     ``duration_ms`` is only read from ``platform.report`` lines.
     """
     v = F.when(is_object_text(F.col("message")), strict_json(F.col("message")))
-    has_level = F.try_variant_get(v, "$.level").isNotNull()
-    has_type = F.try_variant_get(v, "$.type").isNotNull()
+    has_level = F.try_variant_get(v, "$.level", "variant").isNotNull()
+    has_type = F.try_variant_get(v, "$.type", "variant").isNotNull()
     kind = F.when(has_level, "app").when(has_type, "platform").otherwise("text")
     parsed = logs.select("ts", "log_stream", "request_id", v.alias("_v"), kind.alias("kind"))
     v = F.col("_v")

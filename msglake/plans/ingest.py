@@ -183,7 +183,7 @@ def raw_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select(
         "date", F.try_variant_get(v, "$.event_id", "string").alias("event_id"),
         F.try_variant_get(v, "$.ingestion_ts", "string").alias("ingestion_ts"),
-        F.to_json(F.try_variant_get(v, "$.payload")).alias("payload"))
+        F.to_json(F.try_variant_get(v, "$.payload", "variant")).alias("payload"))
 
 
 def envelope_wrap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     line = F.col(line_col)
     v = strict_json(line)
     is_obj = v.isNotNull() & (F.regexp_extract(line, _FIRST, 1) == "{")
-    pv = F.when(is_obj, F.try_variant_get(v, "$.payload"))
+    pv = F.when(is_obj, F.try_variant_get(v, "$.payload", "variant"))
     p_obj = F.schema_of_variant(pv).startswith("OBJECT")
     payload = (F.when(pv.isNull() | (F.schema_of_variant(pv) == "VOID"), F.lit(None))
                .otherwise(F.struct(*[F.when(p_obj, field_text(pv, f)).alias(f) for f in PAYLOAD_FIELDS])))
@@ -68,6 +68,17 @@ def scan_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     return raw_rows(parse_raw_lines(read_raw_lines(spark, raw_path)))
 
 
+def land_lines(lines: DataFrame, raw_path: str, line_col: str = "line", mode: str = "append") -> None:
+    """Writes stored lines byte for byte under their ``date=`` folders.
+
+    Used to import a listing of stored lines (an export of another lake) and
+    to rewrite a day. Rows are rebalanced by day so a large day splits.
+    """
+    (lines.select(F.col(line_col).alias("value"), "date")
+     .hint("rebalance", "date")
+     .write.mode(mode).partitionBy("date").text(raw_path))
+
+
 def write_raw(stamped: DataFrame, raw_path: str, payload_col: str = "payload") -> None:
     """Appends stamped records as ``{event_id, ingestion_ts, payload}`` lines.
 
