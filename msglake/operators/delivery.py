@@ -134,3 +134,75 @@ def reject_summary(outcome_rows: DataFrame) -> DataFrame:
     return (g.where(F.col("error").isNotNull()).join(totals, "day")
             .select("day", "error", F.col("n").alias("rejected"), "distinct_messages",
                     (F.col("n") / F.col("day_total")).cast("double").alias("share")))
+
+
+DEAD_LETTER_LOG = "message_id string, attempts bigint, last_attempt_at timestamp, status string, revision bigint"
+_ROUTE_STATE = "attempts bigint, last_ms bigint, ok boolean, routed boolean, revision bigint"
+
+
+def _route_step(max_receives: int, retention_ms: int):
+    """State update of one message: fold its new receives in, emit a revision when its dead-letter row changes."""
+    import pandas as pd
+
+    def step(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            attempts, last_ms, ok, routed, revision = state.get
+        else:
+            attempts, last_ms, ok, routed, revision = None, None, False, False, 0
+        before = (attempts, last_ms)
+        for pdf in frames:
+            a = pdf["attempt"].dropna()
+            if len(a):
+                attempts = int(a.max()) if attempts is None else max(attempts, int(a.max()))
+            t = pd.to_datetime(pdf["attempted_at"]).dropna()
+            if len(t):
+                ms = int(t.max().value // 1_000_000)
+                last_ms = ms if last_ms is None else max(last_ms, ms)
+            ok = bool(ok or pdf["ok"].eq(True).any())
+        dead = (not ok) and attempts is not None and attempts >= max_receives
+        emit = None
+        if dead and (not routed or (attempts, last_ms) != before):
+            emit = "dead"
+        elif routed and ok:
+            emit = "delivered"
+        if emit is not None:
+            revision += 1
+        state.update((attempts, last_ms, ok, bool(routed or dead) and emit != "delivered", revision))
+        if last_ms is not None:
+            state.setTimeoutTimestamp(max(last_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
+        if emit is not None:
+            yield pd.DataFrame({
+                "message_id": [key[0]], "attempts": [attempts],
+                "last_attempt_at": [pd.Timestamp(last_ms, unit="ms") if last_ms is not None else None],
+                "status": [emit], "revision": [revision]})
+
+    return step
+
+
+def route_dead_letters_stream(attempts: DataFrame, max_receives: int = MAX_RECEIVES, lateness: str = "1 hour",
+                              retention_s: int = QUEUE_RETENTION_S) -> DataFrame:
+    """Dead-letter revisions from a stream of receive attempts.
+
+    A message gets a ``dead`` row when its receives first reach
+    ``max_receives`` without a success; later receives add a revision of
+    that row (never a second message), and a success after routing adds a
+    ``delivered`` revision that withdraws it. ``dead_letter_table`` reads the
+    latest revision of each message. A message's state is dropped once the
+    watermark is ``retention_s`` past its last receive, when the queue can no
+    longer deliver it.
+    """
+    step = _route_step(max_receives, retention_s * 1000)
+    return (attempts.withWatermark("attempted_at", lateness)
+            .groupBy("message_id")
+            .applyInPandasWithState(step, DEAD_LETTER_LOG, _ROUTE_STATE, "append", "EventTimeTimeout"))
+
+
+def dead_letter_table(revisions: DataFrame) -> DataFrame:
+    """Messages whose latest revision is dead: message_id, attempts, last_attempt_at."""
+    latest = revisions.groupBy("message_id").agg(
+        F.max_by(F.struct("attempts", "last_attempt_at", "status"), "revision").alias("_r"))
+    return latest.where(F.col("_r.status") == DEAD).select(
+        "message_id", F.col("_r.attempts").alias("attempts"), F.col("_r.last_attempt_at").alias("last_attempt_at"))

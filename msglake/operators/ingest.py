@@ -56,8 +56,8 @@ def explode_batches(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.when(rec.isNull(), F.lit(None))
          .when(F.map_contains_key(rec, "body"), rec["body"])
          .otherwise(F.lit("{}")).alias("body"),
-        F.try_cast(attrs["ApproximateReceiveCount"], "int").alias("receive_count"),
-        F.timestamp_millis(F.try_cast(attrs["SentTimestamp"], "bigint")).alias("sent_at"),
+        attrs["ApproximateReceiveCount"].try_cast("int").alias("receive_count"),
+        F.timestamp_millis(attrs["SentTimestamp"].try_cast("bigint")).alias("sent_at"),
     )
 
 

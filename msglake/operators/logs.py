@@ -36,13 +36,17 @@ def job_failures(events: DataFrame, job_name: str = LOADER_JOB) -> DataFrame:
     matches. Repeated deliveries of one event (same id) count once.
     Columns: id, time, job_name, job_run_id, state.
     """
+    return failure_events(events, job_name).dropDuplicates(["id"])
+
+
+def failure_events(events: DataFrame, job_name: str = LOADER_JOB) -> DataFrame:
+    """The failure rule alone, every delivery kept; a stream de-duplicates within its watermark."""
     d = F.col("detail")
     match = ((F.col("source") == JOB_EVENT_SOURCE) & (F.col("detail_type") == JOB_EVENT_DETAIL_TYPE)
              & (d["jobName"] == job_name) & d["state"].isin(*FAILURE_STATES))
     return (events.where(F.coalesce(match, F.lit(False)))
             .select("id", "time", d["jobName"].alias("job_name"), d["jobRunId"].alias("job_run_id"),
-                    d["state"].alias("state"))
-            .dropDuplicates(["id"]))
+                    d["state"].alias("state")))
 
 
 def loader_search(lines: DataFrame, job_name: str = LOADER_JOB, n: int = 50) -> DataFrame:

@@ -145,26 +145,63 @@ def matched_samples(samples: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.withColumn("window_start", F.timestamp_micros(micros - F.pmod(micros, width)))
 
 
-def evaluate_rules(spark: SparkSession, samples: DataFrame, rules: DataFrame, approx: bool = False) -> DataFrame:
-    """Alarm states of every rule: one row per alarm and period holding samples.
+def _rule_states(matched: DataFrame, stats: list[str], period: Column, approx: bool,
+                 windowed: bool = False) -> DataFrame:
+    """One grouping on (alarm, period): the rule's statistic, compared with its threshold.
 
-    Columns: alarm, window_start, value, state. ``state`` is ALARM when the
-    value reaches the threshold (inclusive), else OK. Periods without
-    samples give no row and count as not breaching.
+    ``period`` is a start time, or an event-time window when ``windowed``.
     """
-    # Statistic names are configuration; only their distinct names travel to the driver.
-    stats = sorted({r.statistic for r in rules.select("statistic").distinct().collect()})
-    m = matched_samples(samples, rules)
     aggs = [_filtered_statistic(s, "statistic", approx).alias(f"_s{i}") for i, s in enumerate(stats)]
-    g = m.groupBy("alarm_name", "window_start", "statistic", "threshold").agg(*aggs)
+    g = matched.groupBy("alarm_name", period.alias("_period"), "statistic", "threshold").agg(*aggs)
     value = F.lit(None).cast("double")
     for i, s in enumerate(stats):
         value = F.when(F.col("statistic") == s, F.col(f"_s{i}").cast("double")).otherwise(value)
+    window_start = F.col("_period.start") if windowed else F.col("_period")
     return g.select(
-        F.col("alarm_name").alias("alarm"), "window_start", value.alias("value"),
+        F.col("alarm_name").alias("alarm"), window_start.alias("window_start"), value.alias("value"),
         F.when(value >= F.col("threshold"), F.lit(ALARM)).otherwise(F.lit(OK)).alias("state"))
 
 
+def rule_statistics(rules: DataFrame) -> list[str]:
+    """Distinct statistic names of the rules; rules are configuration, so only names travel."""
+    return sorted({r.statistic for r in rules.select("statistic").distinct().collect()})
+
+
+def rule_period(rules: DataFrame) -> int:
+    """The one period every rule uses; a standing evaluation groups on one event-time window."""
+    periods = {int(r.period_s) for r in rules.select("period_s").distinct().collect()}
+    if len(periods) != 1:
+        raise ValueError(f"rules must share one period to be evaluated as a stream, got {sorted(periods)}")
+    return periods.pop()
+
+
+def evaluate_rules(spark: SparkSession, samples: DataFrame, rules: DataFrame, approx: bool = False) -> DataFrame:
+    """Alarm states of every rule: one row per alarm and period holding samples.
+
+    Columns: alarm, window_start, value, state. ``state`` is ALARM when the
+    value reaches the threshold (inclusive), else OK. Periods without
+    samples give no row and count as not breaching.
+    """
+    return _rule_states(matched_samples(samples, rules), rule_statistics(rules), F.col("window_start"), approx)
+
+
+def evaluate_rules_stream(samples: DataFrame, rules: DataFrame, lateness: str = "10 minutes",
+                          approx: bool = False) -> DataFrame:
+    """The same states over a stream of samples, each period emitted once it is closed.
+
+    A period closes when a sample at or after its end plus ``lateness`` has
+    arrived (the watermark passes its end); its row is final. Identical
+    samples count once, and the de-duplication state is dropped with the
+    watermark, so state stays bounded by ``lateness``.
+    """
+    period = rule_period(rules)
+    keys = ["namespace", "metric_name", "dimension_name", "dimension_value"]
+    r = rules.select(*keys, "alarm_name", "statistic", "threshold")
+    s = samples.withWatermark("ts", lateness).dropDuplicates(list(SAMPLE_COLUMNS))
+    m = s.join(r, keys, "inner")
+    return _rule_states(m, rule_statistics(rules), F.window("ts", f"{period} seconds"), approx, windowed=True)
+
+
 def rule_samples(samples: DataFrame, rule: AlarmRule) -> DataFrame:
     """The distinct samples of one rule's series, with their period."""
     s = samples.where(
@@ -247,3 +284,55 @@ def queue_backlog(samples: DataFrame, queue: str = MAIN_QUEUE, dlq: str = DEAD_L
         F.max(F.when(_metric("ApproximateAgeOfOldestMessage", queue), v)).alias("oldest_age"),
         F.avg(F.when(_metric("ApproximateNumberOfMessagesVisible", dlq), v)).alias("dlq_visible"),
     ).where(F.coalesce("visible", "in_flight", "oldest_age", "dlq_visible").isNotNull())
+
+
+def _health_backlog_aggs(function_name: str, queue: str, dlq: str) -> list[Column]:
+    """Aggregates of both dashboard series over samples flagged ``_h`` (function) or ``_b`` (queues)."""
+    v = F.col("value")
+    h, b = F.col("_h"), F.col("_b")
+    return [
+        F.sum(F.when(h & _metric("Invocations"), v)).alias("invocations"),
+        F.sum(F.when(h & _metric("Errors"), v)).alias("errors"),
+        F.sum(F.when(h & _metric("Throttles"), v)).alias("throttles"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY value) "
+               "FILTER (WHERE _h AND metric_name = 'Duration')").cast("double").alias("duration_p95"),
+        F.avg(F.when(b & _metric("ApproximateNumberOfMessagesVisible", queue), v)).alias("visible"),
+        F.avg(F.when(b & _metric("ApproximateNumberOfMessagesNotVisible", queue), v)).alias("in_flight"),
+        F.max(F.when(b & _metric("ApproximateAgeOfOldestMessage", queue), v)).alias("oldest_age"),
+        F.avg(F.when(b & _metric("ApproximateNumberOfMessagesVisible", dlq), v)).alias("dlq_visible"),
+    ]
+
+
+def _flag_series(samples: DataFrame, function_name: str, queue: str, dlq: str) -> DataFrame:
+    h = ((F.col("namespace") == "AWS/Lambda") & (F.col("dimension_name") == "FunctionName")
+         & (F.col("dimension_value") == function_name)
+         & F.col("metric_name").isin("Invocations", "Errors", "Throttles", "Duration"))
+    b = ((F.col("namespace") == "AWS/SQS") & (F.col("dimension_name") == "QueueName")
+         & (((F.col("dimension_value") == queue) & F.col("metric_name").isin(
+             "ApproximateNumberOfMessagesVisible", "ApproximateNumberOfMessagesNotVisible",
+             "ApproximateAgeOfOldestMessage"))
+            | ((F.col("dimension_value") == dlq) & (F.col("metric_name") == "ApproximateNumberOfMessagesVisible"))))
+    return samples.withColumns({"_h": F.coalesce(h, F.lit(False)), "_b": F.coalesce(b, F.lit(False))}).where("_h OR _b")
+
+
+def health_and_backlog(samples: DataFrame, function_name: str = INGEST_FUNCTION, queue: str = MAIN_QUEUE,
+                       dlq: str = DEAD_LETTER_QUEUE) -> DataFrame:
+    """Both dashboard series side by side, per period, in one grouping.
+
+    Equal to ``ingest_health`` fully joined with ``queue_backlog`` on the
+    period: a column is null where its series has no sample in the period.
+    """
+    s = _flag_series(samples.select(*SAMPLE_COLUMNS).dropDuplicates(), function_name, queue, dlq)
+    return (s.groupBy(period_of("ts", PERIOD_S).alias("window_start"))
+            .agg(*_health_backlog_aggs(function_name, queue, dlq)))
+
+
+def health_and_backlog_stream(samples: DataFrame, lateness: str = "10 minutes",
+                              function_name: str = INGEST_FUNCTION, queue: str = MAIN_QUEUE,
+                              dlq: str = DEAD_LETTER_QUEUE) -> DataFrame:
+    """``health_and_backlog`` over a stream; a period is emitted once, when the watermark passes its end."""
+    s = samples.withWatermark("ts", lateness).dropDuplicates(list(SAMPLE_COLUMNS))
+    s = _flag_series(s, function_name, queue, dlq)
+    g = s.groupBy(F.window("ts", f"{PERIOD_S} seconds").alias("_w")).agg(
+        *_health_backlog_aggs(function_name, queue, dlq))
+    return g.select(F.col("_w.start").alias("window_start"), *[c for c in g.columns if c != "_w"])
