@@ -76,3 +76,22 @@ def queue_age_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per UTC day and error code, with their share of the day."""
     return dl.reject_summary(record_outcomes(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, session time zone UTC, input tables as views under
+# their names) stating what the delivery queries return.
+
+DEAD_LETTER_LABELS_SQL = f"""
+SELECT message_id, CAST(max(attempt) AS BIGINT) AS attempts, max(attempted_at) AS last_attempt_at,
+  CASE WHEN coalesce(bool_or(ok), false) THEN 'delivered'
+       WHEN max(attempt) >= {dl.MAX_RECEIVES} THEN 'dead' ELSE 'pending' END AS status
+FROM receive_attempts GROUP BY message_id"""
+
+QUEUE_RETENTION_SQL = f"""
+SELECT * FROM receive_attempts
+WHERE attempted_at > TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL {dl.QUEUE_RETENTION_S} SECOND"""
+
+DEAD_LETTER_RETENTION_SQL = f"""
+SELECT message_id, attempts, last_attempt_at FROM ({DEAD_LETTER_LABELS_SQL})
+WHERE status = 'dead'
+  AND last_attempt_at > TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL {dl.DEAD_LETTER_RETENTION_S} SECOND"""

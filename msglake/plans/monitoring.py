@@ -150,3 +150,118 @@ def retention_expire_logs(spark: SparkSession, tables_dir: str, as_of: str = "20
     configure_session(spark)
     return expire(read_table(spark, tables_dir, "ingest_log_events"), "ts", LOG_RETENTION_S, as_of)
 
+
+
+# Reference SQL (DuckDB, session time zone UTC, input tables as views under
+# their names) stating what the monitoring queries return.
+
+def _alarm_sql(rule: monitor.AlarmRule) -> str:
+    stat = {"Sum": "sum(value)", "Average": "avg(value)", "Maximum": "max(value)",
+            "p95": "min(value) FILTER (WHERE cd >= 0.95)"}[rule.statistic]
+    return f"""
+WITH s AS (
+  SELECT DISTINCT * FROM metric_samples
+  WHERE namespace = '{rule.namespace}' AND metric_name = '{rule.metric_name}'
+    AND dimension_value = '{rule.dimension_value}'),
+p AS (
+  SELECT to_timestamp((epoch_us(ts) // {rule.period_s * 1_000_000}) * {rule.period_s}) AS window_start, value FROM s),
+c AS (
+  SELECT *, cume_dist() OVER (PARTITION BY window_start ORDER BY value) AS cd FROM p)
+SELECT '{rule.name}' AS alarm, window_start, CAST({stat} AS DOUBLE) AS value,
+       CASE WHEN {stat} >= {rule.threshold} THEN 'ALARM' ELSE 'OK' END AS state
+FROM c GROUP BY window_start"""
+
+
+INGEST_ERRORS_ALARM_SQL = _alarm_sql(monitor.INGEST_ERRORS)
+INGEST_THROTTLES_ALARM_SQL = _alarm_sql(monitor.INGEST_THROTTLES)
+INGEST_DURATION_P95_ALARM_SQL = _alarm_sql(monitor.INGEST_DURATION_P95)
+QUEUE_DEPTH_ALARM_SQL = _alarm_sql(monitor.QUEUE_VISIBLE)
+OLDEST_AGE_ALARM_SQL = _alarm_sql(monitor.QUEUE_OLDEST_AGE)
+DLQ_DEPTH_ALARM_SQL = _alarm_sql(monitor.DLQ_VISIBLE)
+
+ALARM_TRANSITIONS_SQL = f"""
+WITH states AS ({" UNION ALL ".join(f"SELECT * FROM ({_alarm_sql(r)})" for r in monitor.SHIPPED_ALARMS)}),
+br AS (SELECT DISTINCT alarm, window_start FROM states WHERE state = 'ALARM'),
+isl AS (
+  SELECT alarm, window_start,
+         epoch_us(window_start) // 300000000 - row_number() OVER (PARTITION BY alarm ORDER BY window_start) AS g
+  FROM br),
+runs AS (SELECT alarm, min(window_start) AS s, max(window_start) AS e FROM isl GROUP BY alarm, g)
+SELECT alarm, s + INTERVAL 300 SECOND AS changed_at, 'ALARM' AS state FROM runs
+UNION ALL
+SELECT alarm, e + INTERVAL 600 SECOND AS changed_at, 'OK' AS state FROM runs"""
+
+RULES_EVALUATION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM metric_samples),
+m AS (
+  SELECT r.alarm_name, r.statistic, r.threshold, s.value,
+         to_timestamp((epoch_us(s.ts) // (r.period_s * 1000000)) * r.period_s) AS window_start
+  FROM s JOIN alarm_rules r USING (namespace, metric_name, dimension_name, dimension_value)),
+c AS (SELECT *, cume_dist() OVER (PARTITION BY alarm_name, window_start ORDER BY value) AS cd FROM m),
+g AS (
+  SELECT alarm_name, window_start, statistic, threshold,
+         CASE statistic WHEN 'Sum' THEN sum(value) WHEN 'Average' THEN avg(value)
+              WHEN 'Maximum' THEN max(value) WHEN 'Minimum' THEN min(value)
+              ELSE min(value) FILTER (WHERE cd >= TRY_CAST(substr(statistic, 2) AS DOUBLE) / 100) END AS value
+  FROM c GROUP BY alarm_name, window_start, statistic, threshold)
+SELECT alarm_name AS alarm, window_start, CAST(value AS DOUBLE) AS value,
+       CASE WHEN value >= threshold THEN 'ALARM' ELSE 'OK' END AS state
+FROM g"""
+
+INGEST_HEALTH_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT * FROM metric_samples
+  WHERE namespace = 'AWS/Lambda' AND dimension_value = '{monitor.INGEST_FUNCTION}'
+    AND metric_name IN ('Invocations', 'Errors', 'Throttles', 'Duration')),
+p AS (SELECT to_timestamp((epoch_us(ts) // 300000000) * 300) AS window_start, metric_name, value FROM s),
+d AS (
+  SELECT window_start, value, cume_dist() OVER (PARTITION BY window_start ORDER BY value) AS cd
+  FROM p WHERE metric_name = 'Duration'),
+q AS (SELECT window_start, min(value) FILTER (WHERE cd >= 0.95) AS duration_p95 FROM d GROUP BY window_start),
+a AS (
+  SELECT window_start,
+         sum(value) FILTER (WHERE metric_name = 'Invocations') AS invocations,
+         sum(value) FILTER (WHERE metric_name = 'Errors') AS errors,
+         sum(value) FILTER (WHERE metric_name = 'Throttles') AS throttles
+  FROM p GROUP BY window_start)
+SELECT a.window_start, CAST(invocations AS DOUBLE) AS invocations, CAST(errors AS DOUBLE) AS errors,
+       CAST(throttles AS DOUBLE) AS throttles, CAST(q.duration_p95 AS DOUBLE) AS duration_p95
+FROM a LEFT JOIN q USING (window_start)"""
+
+QUEUE_BACKLOG_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT * FROM metric_samples
+  WHERE namespace = 'AWS/SQS' AND (
+    (dimension_value = '{monitor.MAIN_QUEUE}' AND metric_name IN (
+      'ApproximateNumberOfMessagesVisible', 'ApproximateNumberOfMessagesNotVisible', 'ApproximateAgeOfOldestMessage'))
+    OR (dimension_value = '{monitor.DEAD_LETTER_QUEUE}' AND metric_name = 'ApproximateNumberOfMessagesVisible'))),
+p AS (SELECT to_timestamp((epoch_us(ts) // 300000000) * 300) AS window_start, * FROM s)
+SELECT window_start,
+  CAST(avg(value) FILTER (WHERE dimension_value = '{monitor.MAIN_QUEUE}'
+       AND metric_name = 'ApproximateNumberOfMessagesVisible') AS DOUBLE) AS visible,
+  CAST(avg(value) FILTER (WHERE dimension_value = '{monitor.MAIN_QUEUE}'
+       AND metric_name = 'ApproximateNumberOfMessagesNotVisible') AS DOUBLE) AS in_flight,
+  CAST(max(value) FILTER (WHERE dimension_value = '{monitor.MAIN_QUEUE}'
+       AND metric_name = 'ApproximateAgeOfOldestMessage') AS DOUBLE) AS oldest_age,
+  CAST(avg(value) FILTER (WHERE dimension_value = '{monitor.DEAD_LETTER_QUEUE}') AS DOUBLE) AS dlq_visible
+FROM p GROUP BY window_start"""
+
+JOB_FAILURES_SQL = f"""
+SELECT DISTINCT id, time, detail.jobName AS job_name, detail.jobRunId AS job_run_id, detail.state AS state
+FROM job_state_events
+WHERE source = '{logs.JOB_EVENT_SOURCE}' AND detail_type = '{logs.JOB_EVENT_DETAIL_TYPE}'
+  AND detail.jobName = '{logs.LOADER_JOB}' AND detail.state IN ('FAILED', 'TIMEOUT', 'STOPPED')"""
+
+LOADER_RUN_HISTORY_SQL = """
+SELECT log_stream AS run_id, min(ts) AS started_at, max(ts) AS ended_at,
+  CAST(count(DISTINCT substr(message, 39)) FILTER (
+       WHERE starts_with(message, 'Refreshing curated partition for date=')) AS BIGINT) AS days_refreshed,
+  CASE WHEN bool_or(starts_with(message, 'Traceback')) THEN 'failed'
+       WHEN bool_or(message = 'Curated load completed successfully.') THEN 'succeeded'
+       WHEN bool_or(message = 'No raw partitions found. Nothing to load into curated.') THEN 'nothing_to_load'
+       ELSE 'unfinished' END AS outcome
+FROM loader_log_lines GROUP BY log_stream"""
+
+LOG_RETENTION_SQL = """
+SELECT * FROM ingest_log_events
+WHERE ts > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 1209600 SECOND"""

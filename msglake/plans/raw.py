@@ -77,3 +77,12 @@ def curated_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.reconcile(parsed_objects(spark, tables_dir), curated)
 
 
+
+
+# Reference SQL (DuckDB, session time zone UTC, input tables as views under
+# their names) stating what the raw listing query returns.
+
+TOUCHED_DAYS_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (object_key) * FROM raw_message_lines)
+SELECT date, count(DISTINCT object_key) AS new_files, max(written_at) AS last_written_at
+FROM o WHERE written_at > TIMESTAMPTZ '{DEFAULT_SINCE}+00' GROUP BY date"""
