@@ -137,7 +137,7 @@ def reject_summary(outcome_rows: DataFrame) -> DataFrame:
 
 
 DEAD_LETTER_LOG = "message_id string, attempts bigint, last_attempt_at timestamp, status string, revision bigint"
-_ROUTE_STATE = "attempts bigint, last_ms bigint, ok boolean, routed boolean, revision bigint"
+_ROUTE_STATE = "attempts bigint, last_us bigint, ok boolean, routed boolean, revision bigint"
 
 
 def _route_step(max_receives: int, retention_ms: int):
@@ -149,34 +149,34 @@ def _route_step(max_receives: int, retention_ms: int):
             state.remove()
             return
         if state.exists:
-            attempts, last_ms, ok, routed, revision = state.get
+            attempts, last_us, ok, routed, revision = state.get
         else:
-            attempts, last_ms, ok, routed, revision = None, None, False, False, 0
-        before = (attempts, last_ms)
+            attempts, last_us, ok, routed, revision = None, None, False, False, 0
+        before = (attempts, last_us)
         for pdf in frames:
             a = pdf["attempt"].dropna()
             if len(a):
                 attempts = int(a.max()) if attempts is None else max(attempts, int(a.max()))
             t = pd.to_datetime(pdf["attempted_at"]).dropna()
             if len(t):
-                ms = int(t.max().value // 1_000_000)
-                last_ms = ms if last_ms is None else max(last_ms, ms)
+                us = int(t.max().value // 1_000)
+                last_us = us if last_us is None else max(last_us, us)
             ok = bool(ok or pdf["ok"].eq(True).any())
         dead = (not ok) and attempts is not None and attempts >= max_receives
         emit = None
-        if dead and (not routed or (attempts, last_ms) != before):
+        if dead and (not routed or (attempts, last_us) != before):
             emit = "dead"
         elif routed and ok:
             emit = "delivered"
         if emit is not None:
             revision += 1
-        state.update((attempts, last_ms, ok, bool(routed or dead) and emit != "delivered", revision))
-        if last_ms is not None:
-            state.setTimeoutTimestamp(max(last_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
+        state.update((attempts, last_us, ok, bool(routed or dead) and emit != "delivered", revision))
+        if last_us is not None:
+            state.setTimeoutTimestamp(max(last_us // 1000 + retention_ms, state.getCurrentWatermarkMs() + 1))
         if emit is not None:
             yield pd.DataFrame({
                 "message_id": [key[0]], "attempts": [attempts],
-                "last_attempt_at": [pd.Timestamp(last_ms, unit="ms") if last_ms is not None else None],
+                "last_attempt_at": [pd.Timestamp(last_us, unit="us") if last_us is not None else None],
                 "status": [emit], "revision": [revision]})
 
     return step
