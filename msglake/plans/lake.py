@@ -170,3 +170,18 @@ def query_result_export(spark: SparkSession, tables_dir: str, sql: str = DEFAULT
     lake = build_lake(spark, tables_dir, "export", raw=False)
     _, back = export(spark, lake, sql)
     return back
+
+
+def lake_tables_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per table and day as the catalog reads them after creating (twice) and repairing both tables.
+
+    The second creation is a no-op: each table is created only if missing.
+    """
+    lake = build_lake(spark, tables_dir, "tables-create")
+    catalog.create_tables(spark, lake)
+    catalog.repair(spark, lake.raw_fqn)
+    catalog.repair(spark, lake.curated_fqn)
+    raw_days = spark.table(lake.raw_fqn).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    cur_days = spark.table(lake.curated_fqn).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    return (raw_days.select(F.lit(lake.raw_table).alias("table"), "date", "rows")
+            .unionByName(cur_days.select(F.lit(lake.curated_table).alias("table"), "date", "rows")))
