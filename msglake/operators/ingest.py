@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msglake.functions.json import json_kind, strict_json
+from msglake.functions.rows import rows_where
 from msglake.functions.timefmt import compact_stamp, day_key, iso_utc
 
 # Stable error codes of a rejected record.
@@ -29,8 +30,12 @@ _ATTR_SCHEMA = "struct<ApproximateReceiveCount: string, SentTimestamp: string>"
 
 
 def distinct_batches(batches: DataFrame) -> DataFrame:
-    """Batches logged more than once (identical rows) count once."""
-    return batches.dropDuplicates(["batch_id"])
+    """Batches logged more than once (identical rows) count once.
+
+    Copies are whole-row equal, so this is a plain distinct: a hash
+    aggregation that drops repeats map-side before the shuffle.
+    """
+    return batches.distinct()
 
 
 def explode_batches(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -84,23 +89,28 @@ def unwrap_envelopes(decoded: DataFrame) -> DataFrame:
     objects, an element test on arrays, a substring test on strings, and an
     error for numbers, booleans and null.
     """
+    # Staged so that the Message lookup and its inner parse run once per record.
     v = F.col("body_variant")
-    kind = json_kind(F.col("body"))
-    msg = F.try_variant_get(v, f"$.{ENVELOPE_KEY}", "variant")
-    inner = strict_json(F.try_variant_get(msg, "$", "string"))
+    s1 = decoded.withColumns({
+        "_kind": json_kind(F.col("body")),
+        "_msg": F.try_variant_get(v, f"$.{ENVELOPE_KEY}", "variant"),
+    })
+    kind, msg = F.col("_kind"), F.col("_msg")
+    s2 = s1.withColumn("_inner", F.when(msg.isNotNull(), strict_json(F.try_variant_get(msg, "$", "string"))))
+    inner = F.col("_inner")
     msg_is_text = F.schema_of_variant(msg) == "STRING"
     text_value = F.try_variant_get(v, "$", "string")
-
     error = (F.when(v.isNull(), F.lit(INVALID_BODY))
              .when(kind.isin("number", "boolean", "null"), F.lit(UNSUPPORTED_BODY))
              .when((kind == "string") & F.contains(text_value, F.lit(ENVELOPE_KEY)), F.lit(UNSUPPORTED_BODY))
              .when((kind == "array") & _has_message_element(v), F.lit(UNSUPPORTED_BODY))
              .when((kind == "object") & msg.isNotNull() & ~(msg_is_text & inner.isNotNull()),
                    F.lit(INVALID_MESSAGE)))
-    payload = (F.when(error.isNotNull(), F.lit(None))
+    s3 = s2.withColumn("error", error)
+    payload = (F.when(F.col("error").isNotNull(), F.lit(None))
                .when((kind == "object") & msg.isNotNull(), inner)
                .otherwise(v))
-    return decoded.withColumns({"error": error, "payload": payload})
+    return s3.withColumn("payload", payload).drop("_kind", "_msg", "_inner")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -111,7 +121,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def quarantine(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): a failing record never stops its neighbours."""
-    return decoded.where(F.col("error").isNull()), decoded.where(F.col("error").isNotNull())
+    return rows_where(decoded, F.col("error").isNull()), rows_where(decoded, F.col("error").isNotNull())
 
 
 def stamp(accepted: DataFrame, clock: Column | None = None, ids: Column | None = None) -> DataFrame:

@@ -18,9 +18,9 @@ DEFAULT_SINCE = "2026-05-20 00:00:00"
 
 
 def raw_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw listing, one row per object."""
+    """The raw listing, one row per object (repeats of an object are whole-row copies)."""
     configure_session(spark)
-    return read_table(spark, tables_dir, "raw_message_lines").dropDuplicates(["object_key"])
+    return read_table(spark, tables_dir, "raw_message_lines").distinct()
 
 
 def parsed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,20 +41,29 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     payload struct is null when the key is absent or JSON null, and a struct
     of nulls for a non-object payload.
     """
+    # Each stage names what later stages use more than once, so every line is
+    # parsed once and its payload looked up once (the planner keeps a costly
+    # expression in its own projection when it is referenced repeatedly).
     line = F.col(line_col)
-    v = strict_json(line)
+    others = [c for c in lines.columns if c != line_col]
+    s1 = lines.select(*others, line, strict_json(line).alias("_v"))
+    v = F.col("_v")
     is_obj = v.isNotNull() & (F.regexp_extract(line, _FIRST, 1) == "{")
-    pv = F.when(is_obj, F.try_variant_get(v, "$.payload", "variant"))
-    p_obj = F.schema_of_variant(pv).startswith("OBJECT")
-    payload = (F.when(pv.isNull() | (F.schema_of_variant(pv) == "VOID"), F.lit(None))
+    s2 = s1.select(*others, line, v, is_obj.alias("is_object"))
+    pv = F.when(F.col("is_object"), F.try_variant_get(v, "$.payload", "variant"))
+    s3 = s2.select(*others, line, v, "is_object", pv.alias("payload_v"))
+    pv = F.col("payload_v")
+    s4 = s3.select(*others, line, v, "is_object", pv, F.schema_of_variant(pv).alias("_pshape"))
+    shape = F.col("_pshape")
+    p_obj = shape.startswith("OBJECT")
+    payload = (F.when(pv.isNull() | (shape == "VOID"), F.lit(None))
                .otherwise(F.struct(*[F.when(p_obj, field_text(pv, f)).alias(f) for f in PAYLOAD_FIELDS])))
-    return lines.select(
-        *[c for c in lines.columns if c != line_col], line,
-        is_obj.alias("is_object"),
-        F.when(is_obj, field_text(v, "event_id")).alias("event_id"),
-        F.when(is_obj, field_text(v, "ingestion_ts")).alias("ingestion_ts"),
+    return s4.select(
+        *others, line, "is_object",
+        F.when(F.col("is_object"), field_text(v, "event_id")).alias("event_id"),
+        F.when(F.col("is_object"), field_text(v, "ingestion_ts")).alias("ingestion_ts"),
         payload.alias("payload"),
-        pv.alias("payload_v"),
+        pv,
     )
 
 
