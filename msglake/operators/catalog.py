@@ -9,13 +9,14 @@ prefixes, and each is created only if missing.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglake.config import LakeConfig
 from msglake.operators import curate
-from msglake.schemas import CURATED, CURATED_DDL
+from msglake.schemas import CURATED, CURATED_DDL, PAYLOAD_FIELDS
 from msglake.sources.curated import scan_curated, select_curated
 from msglake.sources.raw import parse_raw_lines, read_raw_lines
 
@@ -89,24 +90,53 @@ def raw_parsed(spark: SparkSession, lake: LakeConfig, days: list[str] | None = N
     return curate.with_line_quality(parse_raw_lines(lines))
 
 
-def _validated(spark: SparkSession, lake: LakeConfig, parsed: DataFrame, bad_lines: str, run_id: str) -> DataFrame:
-    """Checks lines before anything is overwritten; returns the good rows, flattened.
+class _Load:
+    """The judged raw lines of one load, written once to a staging table of the lake.
 
-    'fail' raises on the first bad line; 'quarantine' writes bad lines to the
-    quarantine area and goes on with the good ones.
+    Every later step reads this table instead of parsing raw again: the
+    quarantine of bad lines, the per-day counts and the curated write. It is
+    plain files on the lake's shared storage, so a lost executor costs a
+    re-read, not a recomputation, and nothing is cached in executor memory.
+    The staging folder belongs to the run and is removed by ``close``.
     """
-    if bad_lines not in ("fail", "quarantine"):
-        raise ValueError("bad_lines must be 'fail' or 'quarantine'")
-    judged = parsed.persist()
-    bad = curate.bad_lines(judged)
-    if bad_lines == "fail":
-        sample = bad.select("date", "line").limit(1).collect()
-        if sample:
-            judged.unpersist()
-            raise BadLinesError(f"bad raw line in date={sample[0].date}: {sample[0].line[:200]!r}")
-    else:
-        bad.select("date", "line").write.mode("append").parquet(lake.quarantine_path(f"raw-lines/{run_id}"))
-    return judged
+
+    def __init__(self, spark: SparkSession, lake: LakeConfig, parsed: DataFrame, bad_lines: str, run_id: str):
+        if bad_lines not in ("fail", "quarantine"):
+            raise ValueError("bad_lines must be 'fail' or 'quarantine'")
+        self.spark = spark
+        self.path = lake.state_path(f"loads/{run_id}-{uuid.uuid4().hex[:12]}")
+        good = F.col("good")
+        (parsed.select(
+            "date", good.alias("good"), F.when(~good, F.col("line")).alias("line"),
+            *[F.when(good, c).alias(n) for n, c in (
+                ("event_id", F.col("event_id")), ("ingestion_ts", F.col("ts")),
+                *[(f, F.col("payload")[f]) for f in PAYLOAD_FIELDS])])
+         .write.parquet(self.path))
+        self.staged = spark.read.parquet(self.path)
+        bad = self.staged.where(~F.col("good")).select("date", "line")
+        if bad_lines == "fail":
+            sample = bad.limit(1).collect()
+            if sample:
+                self.close()
+                raise BadLinesError(f"bad raw line in date={sample[0].date}: {sample[0].line[:200]!r}")
+        else:
+            bad.write.mode("append").parquet(lake.quarantine_path(f"raw-lines/{run_id}"))
+
+    def rows(self) -> DataFrame:
+        """Curated rows of the good lines."""
+        return select_curated(self.staged.where(F.col("good")))
+
+    def summary(self) -> DataFrame:
+        """Per day: good lines loaded and bad lines set aside (one row per day, kept on the driver)."""
+        rows = self.staged.groupBy("date").agg(
+            F.count_if(F.col("good")).cast("bigint").alias("row_count"),
+            F.count_if(~F.col("good")).cast("bigint").alias("bad_lines")).collect()
+        return self.spark.createDataFrame(rows, "date string, row_count bigint, bad_lines bigint")
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def refresh_partition(spark: SparkSession, lake: LakeConfig, day: str, bad_lines: str = "fail",
@@ -117,14 +147,13 @@ def refresh_partition(spark: SparkSession, lake: LakeConfig, day: str, bad_lines
     good line for it) the curated day is emptied. Returns the rows loaded.
     """
     day = check_day(day)
-    judged = _validated(spark, lake, raw_parsed(spark, lake, [day]), bad_lines, run_id)
-    rows = curate.flatten(judged)
+    load = _Load(spark, lake, raw_parsed(spark, lake, [day]), bad_lines, run_id)
     view = f"_msglake_refresh_{abs(hash((lake.root, day))) % 10**9}"
-    rows.drop("date").createOrReplaceTempView(view)
+    load.rows().drop("date").createOrReplaceTempView(view)
     spark.sql(f"INSERT OVERWRITE {lake.curated_fqn} PARTITION (date = {_sql_text(day)}) "
               f"SELECT event_id, ingestion_ts, id, mensagem, autor FROM {view}")
     spark.catalog.dropTempView(view)
-    judged.unpersist()
+    load.close()
     repair(spark, lake.curated_fqn)
     return scan_curated(spark, lake.curated_path).where(F.col("date") == day).count()
 
@@ -160,8 +189,7 @@ def overwrite_days(spark: SparkSession, lake: LakeConfig, rows: DataFrame, days:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(lake.curated_path))
     repair(spark, lake.curated_fqn)
-    loaded = {r.date for r in scan_curated(spark, lake.curated_path)
-              .where(F.col("date").isin(days)).select("date").distinct().collect()}
+    loaded = set(listed_days(spark, lake.curated_fqn)) & set(days)
     written = {r.date for r in rows.select("date").distinct().collect()}
     for day in sorted(set(days) - written):
         if day in loaded:
@@ -182,11 +210,10 @@ def refresh_all(spark: SparkSession, lake: LakeConfig, bad_lines: str = "fail",
     days = listed_days(spark, lake.raw_fqn)
     if not days:
         return spark.createDataFrame([], "date string, row_count bigint, bad_lines bigint")
-    judged = _validated(spark, lake, raw_parsed(spark, lake), bad_lines, run_id)
-    summary = curate.day_counts(judged).persist()
-    summary.count()
-    overwrite_days(spark, lake, curate.flatten(judged), days)
-    judged.unpersist()
+    load = _Load(spark, lake, raw_parsed(spark, lake), bad_lines, run_id)
+    summary = load.summary()
+    overwrite_days(spark, lake, load.rows(), days)
+    load.close()
     return summary
 
 
@@ -198,11 +225,10 @@ def refresh_days(spark: SparkSession, lake: LakeConfig, days: list[str], bad_lin
     repair(spark, lake.raw_fqn)
     if not days:
         return spark.createDataFrame([], "date string, row_count bigint, bad_lines bigint")
-    judged = _validated(spark, lake, raw_parsed(spark, lake, days), bad_lines, run_id)
-    summary = curate.day_counts(judged).persist()
-    summary.count()
-    overwrite_days(spark, lake, curate.flatten(judged), days)
-    judged.unpersist()
+    load = _Load(spark, lake, raw_parsed(spark, lake, days), bad_lines, run_id)
+    summary = load.summary()
+    overwrite_days(spark, lake, load.rows(), days)
+    load.close()
     return summary
 
 
@@ -210,8 +236,8 @@ def append_load(spark: SparkSession, lake: LakeConfig, bad_lines: str = "fail",
     """Appends every good raw line to curated. Not idempotent: a second run doubles the rows."""
     create_tables(spark, lake)
     repair(spark, lake.raw_fqn)
-    judged = _validated(spark, lake, raw_parsed(spark, lake), bad_lines, run_id)
-    (select_curated(curate.flatten(judged)).hint("rebalance", "date")
+    load = _Load(spark, lake, raw_parsed(spark, lake), bad_lines, run_id)
+    (load.rows().hint("rebalance", "date")
      .write.mode("append").partitionBy("date").parquet(lake.curated_path))
-    judged.unpersist()
+    load.close()
     repair(spark, lake.curated_fqn)
