@@ -265,3 +265,19 @@ FROM loader_log_lines GROUP BY log_stream"""
 LOG_RETENTION_SQL = """
 SELECT * FROM ingest_log_events
 WHERE ts > TIMESTAMPTZ '2026-05-31 00:00:00+00' - INTERVAL 1209600 SECOND"""
+
+FAILURE_CONTEXT_SQL = f"""
+WITH f AS ({JOB_FAILURES_SQL}),
+l AS (
+  SELECT log_stream, count(*) AS line_count,
+         last(message ORDER BY ts, message) AS last_line,
+         first(message ORDER BY ts, message) FILTER (WHERE starts_with(message, 'Traceback')) AS error_line
+  FROM loader_log_lines WHERE log_stream IN (SELECT job_run_id FROM f) GROUP BY log_stream)
+SELECT f.id, f.time, f.job_run_id, f.state, CAST(coalesce(l.line_count, 0) AS BIGINT) AS line_count,
+       l.last_line, l.error_line
+FROM f LEFT JOIN l ON f.job_run_id = l.log_stream"""
+
+LOADER_LOG_SEARCH_SQL = f"""
+SELECT ts, message FROM loader_log_lines
+WHERE contains(message, '{logs.LOADER_JOB}') OR contains(message, '{logs.REFRESH_MARK}')
+ORDER BY ts DESC, log_stream, message LIMIT 50"""

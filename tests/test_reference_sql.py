@@ -19,6 +19,8 @@ CASES = [
     (monitoring.ingest_health_series, monitoring.INGEST_HEALTH_SQL, ("metric_samples",)),
     (monitoring.queue_backlog_series, monitoring.QUEUE_BACKLOG_SQL, ("metric_samples",)),
     (monitoring.job_failure_match, monitoring.JOB_FAILURES_SQL, ("job_state_events",)),
+    (monitoring.job_failure_context, monitoring.FAILURE_CONTEXT_SQL, ("job_state_events", "loader_log_lines")),
+    (monitoring.loader_log_search, monitoring.LOADER_LOG_SEARCH_SQL, ("loader_log_lines",)),
     (monitoring.loader_run_history, monitoring.LOADER_RUN_HISTORY_SQL, ("loader_log_lines",)),
     (monitoring.retention_expire_logs, monitoring.LOG_RETENTION_SQL, ("ingest_log_events",)),
     (delivery.dead_letter_route, delivery.DEAD_LETTER_LABELS_SQL, ("receive_attempts",)),
