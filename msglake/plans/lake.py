@@ -185,3 +185,17 @@ def lake_tables_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur_days = spark.table(lake.curated_fqn).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     return (raw_days.select(F.lit(lake.raw_table).alias("table"), "date", "rows")
             .unionByName(cur_days.select(F.lit(lake.curated_table).alias("table"), "date", "rows")))
+
+
+# Reference SQL (DuckDB, input tables as views under their names) stating
+# what the catalog queries return.
+
+CURATED_SCAN_SQL = "SELECT event_id, ingestion_ts, id, mensagem, autor, date FROM curated_messages_prior"
+
+CURATED_AFTER_PURGE_SQL = f"""
+SELECT event_id, ingestion_ts, id, mensagem, autor, date FROM curated_messages_prior
+WHERE date <> '{DEFAULT_PURGE_DAY}'"""
+
+RAW_PARTITIONS_SQL = "SELECT DISTINCT 'date=' || date AS partition FROM raw_message_lines"
+
+RAW_DAYS_SQL = "SELECT DISTINCT date FROM raw_message_lines"

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from msglake.plans import delivery, monitoring, raw
+from msglake.plans import delivery, lake, monitoring, raw
 from tests.frames import duck, same_rows
 
 CASES = [
@@ -27,6 +27,10 @@ CASES = [
     (delivery.retention_expire_queue, delivery.QUEUE_RETENTION_SQL, ("receive_attempts",)),
     (delivery.retention_expire_dead_letters, delivery.DEAD_LETTER_RETENTION_SQL, ("receive_attempts",)),
     (raw.touched_days_since, raw.TOUCHED_DAYS_SQL, ("raw_message_lines",)),
+    (lake.curated_parquet_scan, lake.CURATED_SCAN_SQL, ("curated_messages_prior",)),
+    (lake.partition_purge, lake.CURATED_AFTER_PURGE_SQL, ("curated_messages_prior",)),
+    (lake.partition_repair, lake.RAW_PARTITIONS_SQL, ("raw_message_lines",)),
+    (lake.partition_list, lake.RAW_DAYS_SQL, ("raw_message_lines",)),
 ]
 
 
