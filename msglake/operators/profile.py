@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msglake.functions.json import variant_kind
+from msglake.functions.rows import rows_where
 from msglake.schemas import PAYLOAD_FIELDS
 
 
@@ -15,7 +16,7 @@ def payload_duplicates(parsed: DataFrame) -> DataFrame:
     copies counts distinct event ids, days distinct dates; same_content is
     true when every copy has equal mensagem and autor (nulls equal).
     """
-    p = parsed.where(F.col("payload.id").isNotNull())
+    p = rows_where(parsed, F.col("payload.id").isNotNull(), ["payload", "event_id", "date", "ingestion_ts"])
     g = p.groupBy(F.col("payload.id").alias("id")).agg(
         F.count_distinct("event_id").alias("copies"),
         F.count_distinct("date").alias("days"),
@@ -37,7 +38,7 @@ def payload_shapes(parsed: DataFrame) -> DataFrame:
     pv = F.col("payload_v")
     ptype = F.coalesce(variant_kind(pv), F.lit("absent"))
     keys = F.when(ptype == "object", F.json_object_keys(F.to_json(pv)))
-    rows = (parsed.where("is_object")
+    rows = (rows_where(parsed, F.col("is_object"), ["object_key", "date", "payload_v"])
             .select("object_key", "date", ptype.alias("payload_type"), F.explode_outer(keys).alias("key")))
     g = rows.groupBy("payload_type", "key").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("date").alias("days"))
