@@ -72,7 +72,9 @@ def ingest_run(spark: SparkSession, batch_rows: DataFrame, lake: LakeConfig, clo
     clock = F.col("received_at") if clock is None else clock
     outcome = ing.outcomes(recs, clock=clock, ids=ids)
     run_table = lake.state_path(f"ingest-runs/run={run_id}")
-    outcome.write.mode("overwrite").parquet(run_table)
+    # A stored record's payload lands in raw; only a reject keeps its body, for the quarantine.
+    (outcome.withColumn("body", F.when(F.col("error").isNotNull(), F.col("body")))
+     .write.mode("overwrite").parquet(run_table))
     written = spark.read.parquet(run_table)
 
     records = written.where(F.col("pos").isNotNull())
