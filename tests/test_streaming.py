@@ -62,3 +62,26 @@ def test_failure_alerts_raise_each_event_once(spark):
                        lambda s: monitoring.failure_alert_stream(s, lake, trigger=DRAIN))
     got = sorted((r.id, r.state) for r in spark.read.parquet(lake.path("notifications", "job-failure-alerts")).collect())
     assert got == [(1, "FAILED"), (3, "TIMEOUT"), (6, "STOPPED")]
+
+
+def test_alarm_stream_emits_a_period_once_it_is_closed(spark):
+    from msglake.operators import monitor
+    from msglake.schemas import METRIC_SAMPLES
+
+    t0 = dt.datetime(2026, 5, 20, 12, 0)
+
+    def s(minutes, value, metric="Errors"):
+        return (t0 + dt.timedelta(minutes=minutes), "AWS/Lambda", metric, "FunctionName", monitor.INGEST_FUNCTION,
+                float(value), "Count")
+
+    chunks = [[s(0, 1), s(1, 0), s(1, 0)],     # period 12:00, a repeated sample counts once
+              [s(6, 0), s(14, 0)],             # 12:14 does not close 12:05 (needs 12:20)
+              [s(15, 2)],                      # 12:15 closes 12:00 (end 12:05 + 10 min)
+              [s(21, 0)]]                      # 12:21 closes 12:05; 12:10, 12:15 and 12:20 stay open
+    rules = monitor.rules_frame(spark, (monitor.INGEST_ERRORS,))
+    lake = run_lake(spark, "t-alarm-stream")
+    _run_in_two_halves(spark, chunks, METRIC_SAMPLES,
+                       lambda st: monitoring.alarm_stream(st, rules, lake, trigger=DRAIN))
+    got = sorted((r.window_start, r.value, r.state)
+                 for r in spark.read.parquet(lake.path("monitoring", "alarm-states")).collect())
+    assert got == [(t0, 1.0, "ALARM"), (t0 + dt.timedelta(minutes=5), 0.0, "OK")]
