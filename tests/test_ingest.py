@@ -117,3 +117,80 @@ def test_stamp_uses_one_clock_reading(spark):
     assert out.ingestion_ts == "2026-05-17T23:59:59.000005+00:00"
     assert out.date == "20260517"
     assert len(out.event_id) == 36
+
+
+# The decode truth table: each body, and the payload stored or the error code it gets.
+TRUTH = [
+    ("", "invalid_body", None),
+    ("{invalid-json", "invalid_body", None),
+    ("{'a':1}", "invalid_body", None),
+    ('{"a":1,}', "invalid_body", None),
+    ('{"a":1} x', "invalid_body", None),
+    ('{"a":1}{"b":2}', "invalid_body", None),
+    ('{"a":1}]', "invalid_body", None),
+    ('{"id":"1","extra":2}', None, {"id": "1", "extra": 2}),
+    ('{"message":"{}"}', None, {"message": "{}"}),
+    ('{"a":1,"a":2}', None, {"a": 2}),
+    ('{"Message":"{\\"id\\":\\"1\\"}"}', None, {"id": "1"}),
+    ('{"Message":"{\\"Message\\":\\"x\\"}"}', None, {"Message": "x"}),
+    ('{"Message":"42"}', None, 42),
+    ('{"Message":"null"}', None, None),
+    ('{"Message":"plain text"}', "invalid_message", None),
+    ('{"Message":""}', "invalid_message", None),
+    ('{"Message":{"id":"1"}}', "invalid_message", None),
+    ('{"Message":42}', "invalid_message", None),
+    ('{"Message":null}', "invalid_message", None),
+    ("42", "unsupported_body", None),
+    ("true", "unsupported_body", None),
+    ("null", "unsupported_body", None),
+    ('"hi"', None, "hi"),
+    ("[1]", None, [1]),
+    ('["a Message"]', None, ["a Message"]),
+    ('"a Message"', "unsupported_body", None),
+    ('["Message"]', "unsupported_body", None),
+    ('{"a":NaN}', "invalid_body", None),
+]
+
+
+def test_decode_truth_table(spark):
+    recs = [{"messageId": f"m{i}", "body": b} for i, (b, _, _) in enumerate(TRUTH)]
+    recs += [{"messageId": "absent"}, {"messageId": "null", "body": None}]
+    batches = spark.createDataFrame([_batch(9, recs)], INBOUND_BATCHES)
+    out = {r.pos: r for r in ing.decode_records(ing.explode_batches(batches)).collect()}
+    for i, (body, error, payload) in enumerate(TRUTH):
+        r = out[i]
+        assert r.error == error, (body, r.error)
+        if error is None:
+            assert r.payload_json is not None and json.loads(r.payload_json) == payload, (body, r.payload_json)
+        else:
+            assert r.payload_json is None, body
+    absent, null = out[len(TRUTH)], out[len(TRUTH) + 1]
+    assert absent.error is None and json.loads(absent.payload_json) == {}
+    assert null.error == "invalid_body" and null.payload_json is None
+
+
+def test_batch_without_records_logs_a_count_of_zero(spark):
+    rows = [(5, T0, "fn", "req-5", json.dumps({"other": 1})),
+            _batch(6, [{"messageId": "a", "body": "{}"}, {"messageId": "b", "body": "x"}])]
+    batches = spark.createDataFrame(rows, INBOUND_BATCHES)
+    out = ing.outcomes(ing.explode_batches(batches), clock=F.col("received_at"))
+    recs = F.from_json(F.col("event"), "struct<Records: array<string>>")["Records"]
+    per_batch = batches.select("batch_id", F.col("received_at").alias("ts"),
+                               F.coalesce(F.size(recs), F.lit(0)).alias("record_count"))
+    log = ing.log_events(per_batch, out.select("batch_id", "pos", F.col("received_at").alias("ts"), "message_id",
+                                               "error", "event_id"))
+    got = sorted((r.batch_id, r.level, r.message, r.record_count, r.message_id) for r in log.collect())
+    assert got == [(5, "INFO", "Received batch.", 0, None),
+                   (6, "ERROR", "Failed to process record.", None, "b"),
+                   (6, "INFO", "Received batch.", 2, None),
+                   (6, "INFO", "Stored ingested event in S3.", None, "a")]
+    stored = [r for r in log.collect() if r.message_id == "a"][0]
+    assert stored.s3_key.startswith("raw/messages/date=20260517/msg_20260517T120000Z_")
+
+
+def test_midnight_starts_a_new_day_without_a_fraction(spark):
+    times = [dt.datetime(2026, 5, 17, 23, 59, 59, 999999), dt.datetime(2026, 5, 18)]
+    rows = [_batch(i, [{"messageId": f"m{i}", "body": "{}"}], at=t) for i, t in enumerate(times)]
+    out = ing.outcomes(ing.explode_batches(spark.createDataFrame(rows, INBOUND_BATCHES)), clock=F.col("received_at"))
+    got = sorted((r.date, r.ingestion_ts) for r in out.collect())
+    assert got == [("20260517", "2026-05-17T23:59:59.999999+00:00"), ("20260518", "2026-05-18T00:00:00+00:00")]
