@@ -85,8 +85,12 @@ def ingest_run(spark: SparkSession, batch_rows: DataFrame, lake: LakeConfig, clo
      .write.mode("append").parquet(lake.quarantine_path("records")))
     (ing.failure_report(written).withColumn("run_id", F.lit(run_id))
      .write.mode("append").parquet(lake.path("reports", "batch-failures")))
+    # Per-batch counts come from the run table (one row per record, one for an empty batch),
+    # so the delivery batches are read and de-duplicated only once.
+    per_batch = written.groupBy("batch_id").agg(
+        F.min("received_at").alias("ts"), F.count("pos").cast("bigint").alias("record_count"))
     log_rows = ing.log_events(
-        _batch_log_rows(distinct),
+        per_batch,
         records.select("batch_id", "pos", F.col("received_at").alias("ts"), "message_id", "error", "event_id"),
         raw_prefix=lake.raw_prefix)
     log_rows.write.mode("append").json(lake.path("logs", "ingest"))
