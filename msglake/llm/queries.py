@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msglake.llm import packing, tokenfile, warc
+from msglake.llm import decontaminate, langid, licences, linededup, metricjoin, ngramjoin, packing, tokenfile, warc
 from msglake.llm.tokens import default_tokenizer
 
 
@@ -31,3 +31,36 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces with their places in training sequences of 2048 ids."""
     return packing.pack_documents(spark, _table(spark, tables_dir, "documents"), _vocabulary())
+
+
+def ngram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs have a Jaccard similarity of at least 0.85."""
+    return ngramjoin.similar_groups(spark, _table(spark, tables_dir, "documents"), width=4, num=85, den=100)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus, and how many it lost."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return linededup.without_repeated_lines(spark, docs)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, word for word or with other numbers, names or units."""
+    return decontaminate.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine similarity of at least 0.95."""
+    return metricjoin.similar_vectors(spark, _table(spark, tables_dir, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that state a licence, with the notice's line and how closely it fits."""
+    return licences.scan(_table(spark, tables_dir, "documents"), licences.notices(spark))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a network that learns from three in four of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    network = langid.train(docs.where(~langid.held_out()))
+    return langid.predict(docs, network).select("doc_id", langid.held_out().alias("held_out"), "lang_pred", "score")

@@ -64,8 +64,8 @@ def distinct_pieces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[
     return coded.indices.to_numpy(), coded.dictionary.to_pylist()
 
 
-def words(texts: pa.Array) -> Words:
-    """The white-space separated words of each row, A to Z lower-cased. Null and empty rows have none."""
+def words(texts: pa.Array, lower: bool = True) -> Words:
+    """The white-space separated words of each row, A to Z lower-cased if asked. Null and empty rows have none."""
     data, rows = text_bytes(texts)
     space = SPACE[data]
     first = ~space
@@ -77,7 +77,8 @@ def words(texts: pa.Array) -> Words:
     at = np.flatnonzero(cut)
     codes, vocabulary = distinct_pieces(data, at)
     word = first[at]  # the others are white space at the head of a row
-    return Words(np.searchsorted(at[word], rows), codes[word], [v.strip().lower() for v in vocabulary])
+    return Words(np.searchsorted(at[word], rows), codes[word],
+                 [v.strip().lower() if lower else v.strip() for v in vocabulary])
 
 
 def hashed(vocabulary: list[bytes], seed: int = 0) -> np.ndarray:
@@ -105,18 +106,30 @@ def windows(values: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndar
     full = np.maximum(n - width + 1, 0)
     out_starts = np.concatenate([[0], np.cumsum(np.where((n > 0) & (n < width), 1, full))])
     out = np.zeros(out_starts[-1], np.uint64)
+    factors = mixed(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     total = max(len(values) - width + 1, 0)
     run = np.zeros(total, np.uint64)
-    for k in range(width):
-        run = mixed(run + values[k:k + total]) if total else run
+    for k in range(width if total else 0):
+        run += values[k:k + total] * factors[k]
     # Window i of row r starts at value starts[r] + i.
     long_rows = full > 0
     where = np.repeat(starts[:-1][long_rows] - np.concatenate([[0], np.cumsum(full[long_rows])[:-1]]), full[long_rows])
     target = np.repeat(long_rows, np.diff(out_starts))
-    out[target] = run[where + np.arange(len(where))]
+    out[target] = mixed(run[where + np.arange(len(where))])
     for r in np.flatnonzero((n > 0) & (n < width)):
-        h = np.array([n[r]], np.uint64)
-        for v in values[starts[r]:starts[r + 1]]:
-            h = mixed(h + v)
-        out[out_starts[r]] = h[0]
+        short = (values[starts[r]:starts[r + 1]] * factors[: n[r]]).sum(dtype=np.uint64)
+        out[out_starts[r]] = mixed(np.array([short + np.uint64(n[r])]))[0]
     return out, out_starts
+
+
+def distinct_by_row(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each row in ascending order, and where each row's begin."""
+    rows = len(starts) - 1
+    # A stable sort of 16-bit keys is a radix sort; a chunk seldom has more rows.
+    row = np.repeat(np.arange(rows, dtype=np.uint16 if rows <= 1 << 16 else np.int64), np.diff(starts))
+    order = np.argsort(values)
+    order = order[np.argsort(row[order], kind="stable")]
+    values, row = values[order], row[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
+    return values[new], np.concatenate([[0], np.cumsum(np.bincount(row[new], minlength=rows))]).astype(np.int64)
