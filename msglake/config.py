@@ -100,12 +100,15 @@ def configure_session(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session names none (a single-machine session) is a fresh
-    local folder taken and set as the checkpoint directory.
+    Only a single-machine session that names none gets a fresh local folder,
+    set as its checkpoint directory. On a cluster that would be lost data, so
+    it is refused there.
     """
     sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         found = tempfile.mkdtemp(prefix="msglake-")
         sc.setCheckpointDir(found)
         found = sc.getCheckpointDir() or found

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DATE_AND_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?\s*([Zz]|[+-]\d{2}(:?\d{2}){0,2})?\s*$"
+
 
 def iso_utc(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffff+00:00``, without the fraction when it is zero.
@@ -43,6 +45,7 @@ def period_start(ts: Column, period_s) -> Column:
 def parse_instant(text: Column) -> Column:
     """ISO-8601 instant text to a timestamp; offsets honoured, a space for T accepted.
 
-    Null when the text is not a time.
+    Null when the text is not a full date and time: a date or a time of day
+    alone names no instant.
     """
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(_DATE_AND_TIME), F.try_to_timestamp(text))

@@ -54,7 +54,7 @@ def create_tables(spark: SparkSession, lake: LakeConfig) -> None:
     _mkdirs(spark, lake.curated_path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database}`")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.raw_fqn} (value STRING, date STRING) "
-              f"USING text PARTITIONED BY (date) LOCATION {_sql_text(lake.raw_path)}")
+              f"USING text OPTIONS (lineSep '\n') PARTITIONED BY (date) LOCATION {_sql_text(lake.raw_path)}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.curated_fqn} ({CURATED_DDL}) "
               f"USING parquet PARTITIONED BY (date) LOCATION {_sql_text(lake.curated_path)}")
 

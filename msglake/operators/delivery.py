@@ -137,67 +137,25 @@ def reject_summary(outcome_rows: DataFrame) -> DataFrame:
 
 
 DEAD_LETTER_LOG = "message_id string, attempts bigint, last_attempt_at timestamp, status string, revision bigint"
-_ROUTE_STATE = "attempts bigint, last_us bigint, ok boolean, routed boolean, revision bigint"
-
-
-def _route_step(max_receives: int, retention_ms: int):
-    """State update of one message: fold its new receives in, emit a revision when its dead-letter row changes."""
-    import pandas as pd
-
-    def step(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            attempts, last_us, ok, routed, revision = state.get
-        else:
-            attempts, last_us, ok, routed, revision = None, None, False, False, 0
-        before = (attempts, last_us)
-        for pdf in frames:
-            a = pdf["attempt"].dropna()
-            if len(a):
-                attempts = int(a.max()) if attempts is None else max(attempts, int(a.max()))
-            t = pd.to_datetime(pdf["attempted_at"]).dropna()
-            if len(t):
-                us = int(t.max().value // 1_000)
-                last_us = us if last_us is None else max(last_us, us)
-            ok = bool(ok or pdf["ok"].eq(True).any())
-        dead = (not ok) and attempts is not None and attempts >= max_receives
-        emit = None
-        if dead and (not routed or (attempts, last_us) != before):
-            emit = "dead"
-        elif routed and ok:
-            emit = "delivered"
-        if emit is not None:
-            revision += 1
-        state.update((attempts, last_us, ok, bool(routed or dead) and emit != "delivered", revision))
-        if last_us is not None:
-            state.setTimeoutTimestamp(max(last_us // 1000 + retention_ms, state.getCurrentWatermarkMs() + 1))
-        if emit is not None:
-            yield pd.DataFrame({
-                "message_id": [key[0]], "attempts": [attempts],
-                "last_attempt_at": [pd.Timestamp(last_us, unit="us") if last_us is not None else None],
-                "status": [emit], "revision": [revision]})
-
-    return step
-
-
-def route_dead_letters_stream(attempts: DataFrame, max_receives: int = MAX_RECEIVES, lateness: str = "1 hour",
-                              retention_s: int = QUEUE_RETENTION_S) -> DataFrame:
-    """Dead-letter revisions from a stream of receive attempts.
-
-    A message gets a ``dead`` row when its receives first reach
-    ``max_receives`` without a success; later receives add a revision of
-    that row (never a second message), and a success after routing adds a
-    ``delivered`` revision that withdraws it. ``dead_letter_table`` reads the
-    latest revision of each message. A message's state is dropped once the
-    watermark is ``retention_s`` past its last receive, when the queue can no
-    longer deliver it.
+
+
+def receive_summary(attempts: DataFrame) -> DataFrame:
+    """Per message, its highest attempt, last receive and whether any succeeded; summaries can be summarised again."""
+    return attempts.groupBy("message_id").agg(
+        F.max("attempt").cast("bigint").alias("attempt"), F.max("attempted_at").alias("attempted_at"),
+        F.coalesce(F.bool_or("ok"), F.lit(False)).alias("ok"))
+
+
+def dead_letter_changes(summaries: DataFrame, revision: int, max_receives: int = MAX_RECEIVES) -> DataFrame:
+    """Dead-letter revisions of messages that have used up their receives.
+
+    ``dead`` if none succeeded, else ``delivered``, which withdraws an earlier
+    row. ``dead_letter_table`` reads the latest revision of each message.
     """
-    step = _route_step(max_receives, retention_s * 1000)
-    return (attempts.withWatermark("attempted_at", lateness)
-            .groupBy("message_id")
-            .applyInPandasWithState(step, DEAD_LETTER_LOG, _ROUTE_STATE, "append", "EventTimeTimeout"))
+    return (receive_summary(summaries).where(F.col("attempt") >= max_receives)
+            .select("message_id", F.col("attempt").alias("attempts"), F.col("attempted_at").alias("last_attempt_at"),
+                    F.when(F.col("ok"), "delivered").otherwise(DEAD).alias("status"),
+                    F.lit(revision).cast("bigint").alias("revision")))
 
 
 def dead_letter_table(revisions: DataFrame) -> DataFrame:

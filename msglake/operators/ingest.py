@@ -82,7 +82,8 @@ def _has_message_element(v: Column) -> Column:
 def unwrap_envelopes(decoded: DataFrame) -> DataFrame:
     """Takes the payload out of topic envelopes, one level deep.
 
-    Adds ``payload`` (variant) and ``error``; exactly one of them is null.
+    Adds ``payload`` (variant), its JSON text ``payload_json`` as delivered, and
+    ``error``; either the error or the other two are null.
     A body with the key ``Message`` is an envelope whose payload is that text
     parsed again; anything else that is accepted is its own payload. The
     membership test follows the semantics of Python's ``in``: a key test on
@@ -110,13 +111,16 @@ def unwrap_envelopes(decoded: DataFrame) -> DataFrame:
     payload = (F.when(F.col("error").isNotNull(), F.lit(None))
                .when((kind == "object") & msg.isNotNull(), inner)
                .otherwise(v))
-    return s3.withColumn("payload", payload).drop("_kind", "_msg", "_inner")
+    # The text itself, as a variant rounds long numbers.
+    text = (F.when(F.col("error").isNotNull(), F.lit(None))
+            .when((kind == "object") & msg.isNotNull(), F.try_variant_get(msg, "$", "string"))
+            .otherwise(F.col("body")))
+    return s3.withColumns({"payload": payload, "payload_json": text}).drop("_kind", "_msg", "_inner")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """decode_bodies followed by unwrap_envelopes, with ``payload_json`` text."""
-    out = unwrap_envelopes(decode_bodies(records))
-    return out.withColumn("payload_json", F.to_json(F.col("payload")))
+    """decode_bodies followed by unwrap_envelopes."""
+    return unwrap_envelopes(decode_bodies(records))
 
 
 def quarantine(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

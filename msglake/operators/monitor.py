@@ -162,8 +162,19 @@ def _rule_states(matched: DataFrame, stats: list[str], period: Column, approx: b
         F.when(value >= F.col("threshold"), F.lit(ALARM)).otherwise(F.lit(OK)).alias("state"))
 
 
+# The settings that states and transitions are computed by.
+_SUPPORTED = {"comparison": "GreaterThanOrEqualToThreshold", "evaluation_periods": 1, "treat_missing_data": "notBreaching"}
+
+
 def rule_statistics(rules: DataFrame) -> list[str]:
-    """Distinct statistic names of the rules; rules are configuration, so only names travel."""
+    """Distinct statistic names of the rules; rules are configuration, so only names travel.
+
+    Raises ValueError for a rule with another comparison, number of periods or
+    treatment of missing data than those supported.
+    """
+    for setting, value in _SUPPORTED.items():
+        if setting in rules.columns and (other := rules.where(F.col(setting) != value).select("alarm_name").first()):
+            raise ValueError(f"alarm {other.alarm_name}: {setting} must be {value}")
     return sorted({r.statistic for r in rules.select("statistic").distinct().collect()})
 
 

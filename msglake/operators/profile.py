@@ -32,14 +32,14 @@ def payload_shapes(parsed: DataFrame) -> DataFrame:
     """Which payload types and top-level keys arrive, per line, against the declared fields.
 
     Lines that are not one JSON object are skipped. An object payload gives
-    one row per key (an empty object one row with a null key); other types
+    one row per key (an empty object none); other types
     one row with a null key; no payload key gives type ``absent``.
     """
     pv = F.col("payload_v")
     ptype = F.coalesce(variant_kind(pv), F.lit("absent"))
-    keys = F.when(ptype == "object", F.json_object_keys(F.to_json(pv)))
+    keys = F.when(ptype == "object", F.json_object_keys(F.to_json(pv))).otherwise(F.array(F.lit(None).cast("string")))
     rows = (rows_where(parsed, F.col("is_object"), ["object_key", "date", "payload_v"])
-            .select("object_key", "date", ptype.alias("payload_type"), F.explode_outer(keys).alias("key")))
+            .select("object_key", "date", ptype.alias("payload_type"), F.explode(keys).alias("key")))
     g = rows.groupBy("payload_type", "key").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("date").alias("days"))
     declared = (F.col("payload_type") == "object") & F.coalesce(F.col("key").isin(*PAYLOAD_FIELDS), F.lit(False))

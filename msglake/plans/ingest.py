@@ -72,6 +72,7 @@ def ingest_run(spark: SparkSession, batch_rows: DataFrame, lake: LakeConfig, clo
     clock = F.col("received_at") if clock is None else clock
     outcome = ing.outcomes(recs, clock=clock, ids=ids)
     run_table = lake.state_path(f"ingest-runs/run={run_id}")
+    own = f"run_id={run_id}"  # a repeated run replaces what it wrote beside the raw layer
     # A stored record's payload lands in raw; only a reject keeps its body, for the quarantine.
     (outcome.withColumn("body", F.when(F.col("error").isNotNull(), F.col("body")))
      .write.mode("overwrite").parquet(run_table))
@@ -81,10 +82,10 @@ def ingest_run(spark: SparkSession, batch_rows: DataFrame, lake: LakeConfig, clo
     stored = records.where(F.col("error").isNull())
     write_raw(stored, lake.raw_path)
     (records.where(F.col("error").isNotNull())
-     .select("batch_id", "pos", "message_id", "received_at", "body", "error", F.lit(run_id).alias("run_id"))
-     .write.mode("append").parquet(lake.quarantine_path("records")))
-    (ing.failure_report(written).withColumn("run_id", F.lit(run_id))
-     .write.mode("append").parquet(lake.path("reports", "batch-failures")))
+     .select("batch_id", "pos", "message_id", "received_at", "body", "error")
+     .write.mode("overwrite").parquet(f"{lake.quarantine_path('records')}/{own}"))
+    (ing.failure_report(written)
+     .write.mode("overwrite").parquet(f"{lake.path('reports', 'batch-failures')}/{own}"))
     # Per-batch counts come from the run table (one row per record, one for an empty batch),
     # so the delivery batches are read and de-duplicated only once.
     per_batch = written.groupBy("batch_id").agg(
@@ -93,7 +94,7 @@ def ingest_run(spark: SparkSession, batch_rows: DataFrame, lake: LakeConfig, clo
         per_batch,
         records.select("batch_id", "pos", F.col("received_at").alias("ts"), "message_id", "error", "event_id"),
         raw_prefix=lake.raw_prefix)
-    log_rows.write.mode("append").json(lake.path("logs", "ingest"))
+    log_rows.write.mode("overwrite").json(f"{lake.path('logs', 'ingest')}/{own}")
     return records.select(*OUTCOME_COLUMNS)
 
 
@@ -124,7 +125,7 @@ def body_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every body parsed as one strict JSON value; null, empty and invalid bodies flagged."""
     d = ing.decode_bodies(delivery_records(spark, tables_dir))
     return d.select("batch_id", "pos", "message_id", F.col("body_variant").isNotNull().alias("valid"),
-                    F.to_json(F.col("body_variant")).alias("body_json"))
+                    F.when(F.col("body_variant").isNotNull(), F.col("body")).alias("body_json"))
 
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,8 +138,13 @@ def refresh_touched(spark: SparkSession, lake: LakeConfig, listing: DataFrame, s
 
 def last_refresh_time(spark: SparkSession, lake: LakeConfig):
     """The time the last incremental run started, or None before the first run."""
-    row = spark.read.parquet(lake.state_path("refresh-runs")).agg(F.max("run_at").alias("t")).first()
-    return row.t if row else None
+    try:
+        runs = spark.read.parquet(lake.state_path("refresh-runs"))
+    except AnalysisException as reason:
+        if reason.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return runs.agg(F.max("run_at").alias("t")).first().t
 
 
 def curated_refresh_touched(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:

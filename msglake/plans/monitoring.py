@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from msglake.config import LakeConfig, configure_session, run_lake
 from msglake.operators import logs, monitor
@@ -69,9 +70,12 @@ def evaluation_run(spark: SparkSession, samples: DataFrame, rules: DataFrame, la
     states_path = lake.path("monitoring", "alarm-states")
     monitor.evaluate_rules(spark, samples, rules).write.mode("overwrite").parquet(states_path)
     states = spark.read.parquet(states_path)
-    periods = {r.period_s for r in rules.select("period_s").distinct().collect()}
-    period = periods.pop() if len(periods) == 1 else monitor.PERIOD_S
-    monitor.transitions(states, period).write.mode("overwrite").parquet(lake.path("monitoring", "alarm-transitions"))
+    changes = None
+    for (period,) in rules.select("period_s").distinct().collect():
+        own = rules.where(F.col("period_s") == period).select(F.col("alarm_name").alias("alarm"))
+        part = monitor.transitions(states.join(own, "alarm", "left_semi"), period)
+        changes = part if changes is None else changes.union(part)
+    (monitor.transitions(states) if changes is None else changes).write.mode("overwrite").parquet(lake.path("monitoring", "alarm-transitions"))
     return states
 
 

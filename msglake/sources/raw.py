@@ -18,11 +18,13 @@ from msglake.functions.json import field_text, strict_json
 from msglake.schemas import PAYLOAD_FIELDS, RAW_LINES
 
 _FIRST = r"^[ \t\r\n]*(.)"
+# A stored line ends at a newline only; a carriage return may stand between JSON tokens.
+LINES = {"lineSep": "\n"}
 
 
 def read_raw_lines(spark: SparkSession, raw_path: str, with_file: bool = False) -> DataFrame:
     """Lines of the raw layer: ``line``, ``date`` (and ``object_key``, ``written_at``)."""
-    df = spark.read.schema(RAW_LINES).text(raw_path)
+    df = spark.read.schema(RAW_LINES).options(**LINES).text(raw_path)
     cols = [F.col("value").alias("line"), F.col("date")]
     if with_file:
         cols += [F.col("_metadata.file_path").alias("object_key"),
@@ -85,20 +87,22 @@ def land_lines(lines: DataFrame, raw_path: str, line_col: str = "line", mode: st
     """
     (lines.select(F.col(line_col).alias("value"), "date")
      .hint("rebalance", "date")
-     .write.mode(mode).partitionBy("date").text(raw_path))
+     .write.mode(mode).partitionBy("date").options(**LINES).text(raw_path))
 
 
 def write_raw(stamped: DataFrame, raw_path: str, payload_col: str = "payload") -> None:
     """Appends stamped records as ``{event_id, ingestion_ts, payload}`` lines.
 
-    ``payload_col`` holds the payload as JSON text; it is written nested (an
-    object, array, number, text, true or null), never as a quoted string.
+    ``payload_col`` holds the payload as strict JSON text; it is written nested
+    as it is, so numbers of any length keep their digits. Newlines, which
+    strict JSON has between tokens only, become spaces.
     Rows are rebalanced by day first, so one large day is split across
     several writers instead of one.
     """
-    line = F.to_json(F.struct(
-        F.col("event_id"), F.col("ingestion_ts"),
-        F.parse_json(F.col(payload_col)).alias("payload")))
+    stamps = F.to_json(F.struct("event_id", "ingestion_ts"), {"ignoreNullFields": "false"})
+    payload = F.translate(F.col(payload_col), "\r\n", "  ")
+    line = F.concat(F.expr("left(_stamps, length(_stamps) - 1)"), F.lit(',"payload":'), payload, F.lit("}"))
+    stamped = stamped.withColumn("_stamps", stamps)
     (stamped.select(line.alias("value"), "date")
      .hint("rebalance", "date")
-     .write.mode("append").partitionBy("date").text(raw_path))
+     .write.mode("append").partitionBy("date").options(**LINES).text(raw_path))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from msglake.config import LakeConfig
 from msglake.operators import catalog
 from msglake.schemas import RAW_LINES
+from msglake.sources.raw import LINES
 from msglake.streaming.common import CURATE_EVERY, checkpoint_of, start
 
 
@@ -17,7 +18,7 @@ def raw_file_stream(spark: SparkSession, lake: LakeConfig, max_files: int | None
     reader = spark.readStream.schema(RAW_LINES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.text(lake.raw_path)
+    return reader.options(**LINES).text(lake.raw_path)
 
 
 def curate_stream(spark: SparkSession, lake: LakeConfig, new_lines: DataFrame | None = None,

@@ -8,20 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from msglake.config import LakeConfig
 from msglake.operators.ingest import distinct_batches
 from msglake.plans.ingest import ingest_run
-from msglake.streaming.common import checkpoint_of, start
-
-# How long after its first receipt the same delivery batch may be logged again.
-REDELIVERY_WINDOW = "4 days"
+from msglake.streaming.common import checkpoint_of, first_seen, start
 
 
 def ingest_stream(batches: DataFrame, lake: LakeConfig, checkpoint: str | None = None,
-                  trigger: dict | None = None, name: str = "ingest",
-                  redelivery_window: str = REDELIVERY_WINDOW) -> StreamingQuery:
+                  trigger: dict | None = None, name: str = "ingest") -> StreamingQuery:
     """Ingests every micro-batch of delivery batches into the lake.
 
-    A batch logged again (same ``batch_id``) within ``redelivery_window`` of
-    its receipt is dropped by a de-duplication whose state expires with the
-    watermark. Each micro-batch is one ``ingest_run``: records are decoded,
+    A batch logged again (same ``batch_id``) is ingested once; a late batch is
+    ingested like any other. Each micro-batch is one ``ingest_run``: records are decoded,
     rejects set aside, accepted ones stamped from the batch's receipt time
     and appended to the raw layer under their day folders, with the
     quarantine, the failure reports and the log rows beside them.
@@ -32,10 +27,11 @@ def ingest_stream(batches: DataFrame, lake: LakeConfig, checkpoint: str | None =
     landed twice with new event ids (at-least-once); a clean stop loses and
     doubles nothing.
     """
-    deduped = batches.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["batch_id"])
     ckpt = checkpoint_of(lake, name, checkpoint)
 
     def run(df: DataFrame, epoch_id: int) -> None:
-        ingest_run(df.sparkSession, distinct_batches(df), lake, run_id=f"{name}-{epoch_id:010d}", dedupe=False)
+        run_id = f"{name}-{epoch_id:010d}"
+        new = first_seen(distinct_batches(df), "batch_id", "received_at", lake.state_path(f"seen/{name}"), run_id)
+        ingest_run(df.sparkSession, new, lake, run_id=run_id, dedupe=False)
 
-    return start(deduped.writeStream.foreachBatch(run), name, ckpt, trigger)
+    return start(batches.writeStream.foreachBatch(run), name, ckpt, trigger)

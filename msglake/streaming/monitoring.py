@@ -7,11 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msglake.config import LakeConfig
 from msglake.operators import logs, monitor
-from msglake.streaming.common import checkpoint_of, start
+from msglake.streaming.common import checkpoint_of, first_seen, start
 
 LATENESS = "10 minutes"
-# How late a job event may be delivered again.
-EVENT_REDELIVERY = "1 day"
 
 
 def alarm_stream(samples: DataFrame, rules: DataFrame, lake: LakeConfig, lateness: str = LATENESS,
@@ -33,14 +31,17 @@ def health_stream(samples: DataFrame, lake: LakeConfig, lateness: str = LATENESS
 
 
 def failure_alert_stream(events: DataFrame, lake: LakeConfig, job_name: str = logs.LOADER_JOB,
-                         redelivery: str = EVENT_REDELIVERY, checkpoint: str | None = None,
-                         trigger: dict | None = None, name: str = "job-failure-alerts") -> StreamingQuery:
+                         checkpoint: str | None = None, trigger: dict | None = None,
+                         name: str = "job-failure-alerts") -> StreamingQuery:
     """Raises each matching job failure event once in the notification table.
 
-    An event delivered again within ``redelivery`` of its time is dropped;
-    the de-duplication state expires with the watermark.
+    An event delivered again raises nothing, and a late one is raised like any
+    other. Each micro-batch writes its own folder, so a replay replaces it.
     """
-    alerts = (logs.failure_events(events.withWatermark("time", redelivery), job_name)
-              .dropDuplicatesWithinWatermark(["id"]))
-    w = alerts.writeStream.format("parquet").outputMode("append").option("path", lake.path("notifications", name))
-    return start(w, name, checkpoint_of(lake, name, checkpoint), trigger)
+    def run(df: DataFrame, epoch_id: int) -> None:
+        run_id = f"{epoch_id:010d}"
+        alerts = logs.failure_events(df, job_name).dropDuplicates(["id"])
+        new = first_seen(alerts, "id", "time", lake.state_path(f"seen/{name}"), run_id)
+        new.write.mode("overwrite").parquet(f"{lake.path('notifications', name)}/run={run_id}")
+
+    return start(events.writeStream.foreachBatch(run), name, checkpoint_of(lake, name, checkpoint), trigger)
