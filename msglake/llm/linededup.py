@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import work_dir
 from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, rare_first, token_counts
-from msglake.llm.words import chunks, distinct_by_row, hashed, mixed, words
+from msglake.llm.words import chunks, distinct_by_row, mixed, word_hashes
 
 _LINE = ["doc_id", "line"]
 
@@ -27,13 +27,8 @@ def _lines(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lines.flatten(), row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
 
 
-def _word_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    found = words(lines)
-    return hashed(found.vocabulary)[found.codes], found.starts
-
-
 def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return _word_sets(_lines(part)[0])
+    return word_hashes(_lines(part)[0])
 
 
 def _prefix_rows(docs: DataFrame, classes: np.ndarray, num: int, den: int) -> DataFrame:
@@ -49,7 +44,7 @@ def _prefix_rows(docs: DataFrame, classes: np.ndarray, num: int, den: int) -> Da
         for batch in batches:
             for part in chunks(batch):
                 lines, row, number = _lines(part)
-                keys, starts = ranked(*_word_sets(lines), classes)
+                keys, starts = ranked(*word_hashes(lines), classes)
                 size = np.diff(starts)
                 own = np.flatnonzero(size)
                 if not len(own):
@@ -92,7 +87,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFram
                 count = pc.list_value_length(wanted).to_numpy()
                 first = np.searchsorted(row, np.arange(len(count)))  # every row has at least one line
                 chosen = np.repeat(first, count) + wanted.flatten().to_numpy()
-                values, starts = distinct_by_row(*_word_sets(lines.take(pa.array(chosen))))
+                values, starts = distinct_by_row(*word_hashes(lines.take(pa.array(chosen))))
                 laid = pa.Array.from_buffers(pa.large_binary(), len(chosen),
                                              [None, pa.py_buffer(starts * 8), pa.py_buffer(values)])
                 yield pa.RecordBatch.from_arrays(
@@ -150,21 +145,12 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int
     near = saved(_verified(docs, saved(stars, "stars"), num, den).select(
         F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line")).distinct(), "near")
 
-    # Lines without a match so far meet all others that share a token and have a similar size.
-    open_rows = (members.drop("h").join(near.withColumn("done", F.lit(True)), _LINE, "left")
-                 .withColumn("done", F.coalesce("done", F.lit(False)))
-                 .withColumn("band", F.floor(F.log("size") / float(np.log(den / num))).cast("int")))
-    small = open_rows.withColumn("band", F.explode(F.array("band", F.col("band") + 1, F.col("band") + 2)))
-    x, y = small.alias("x"), open_rows.alias("y")
-    x_at, y_at = (F.struct(*(F.col(f"{s}.{c}") for c in _LINE)) for s in "xy")
-    earlier = x_at < y_at
-    rest = (x.join(y, ["token", "band"])
-            .where("x.size < y.size or (x.size = y.size and struct(x.doc_id, x.line) < struct(y.doc_id, y.line))")
-            .where(~F.when(earlier, F.col("y.done")).otherwise(F.col("x.done")))
-            .where(_candidate("x", "y", num, den))
-            .select(F.when(earlier, x_at).otherwise(y_at).alias("a"), F.when(earlier, y_at).otherwise(x_at).alias("b"))
-            .select(F.col("a.doc_id").alias("a_doc_id"), F.col("a.line").alias("a_line"),
-                    F.col("b.doc_id").alias("b_doc_id"), F.col("b.line").alias("b_line")).distinct())
+    # Lines without a match so far meet all earlier ones that share a token.
+    later = members.join(near, _LINE, "left_anti")
+    rest = (members.alias("x").join(later.alias("y"), "token")
+            .where("struct(x.doc_id, x.line) < struct(y.doc_id, y.line)").where(_candidate("x", "y", num, den))
+            .select(F.col("x.doc_id").alias("a_doc_id"), F.col("x.line").alias("a_line"),
+                    F.col("y.doc_id").alias("b_doc_id"), F.col("y.line").alias("b_line")).distinct())
     more = _verified(docs, saved(rest, "rest"), num, den).select(
         F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line"))
     return copies.select(*_LINE).union(near).union(more).distinct()

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from msglake.config import work_dir
 from msglake.llm.components import component_ids
 from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, rare_first, token_counts
-from msglake.llm.words import chunks, distinct_by_row, hashed, mixed, windows, words
+from msglake.llm.words import chunks, distinct_by_row, mixed, windows, word_hashes
 
 
 def _shingles(width: int):
     def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = words(part.column("text"))
-        return windows(hashed(found.vocabulary)[found.codes], found.starts, width)
+        return windows(*word_hashes(part.column("text")), width)
 
     return tokens
 

@@ -87,6 +87,30 @@ def hashed(vocabulary: list[bytes], seed: int = 0) -> np.ndarray:
     return np.fromiter((digest(v, seed) for v in vocabulary), np.uint64, len(vocabulary))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of each row, A to Z lower-cased, and where each row's begin.
+
+    The words are those of ``words``. A hash sums a value per letter times a
+    factor per place, so it takes array operations alone.
+    """
+    data, rows = text_bytes(texts)
+    first = ~SPACE[data]
+    heads = rows[:-1][rows[:-1] < rows[1:]]
+    opens = first[heads]
+    first[1:] &= SPACE[data[:-1]]
+    first[heads] = opens
+    at = np.flatnonzero(first)
+    out = np.zeros(len(at), np.uint64)
+    ends = np.append(at[1:], len(data))  # white space behind a word adds nothing
+    factors = mixed(np.arange(1, int((ends - at).max(initial=0)) + 1, dtype=np.uint64)) | np.uint64(1)
+    edges = np.unique(np.append(np.searchsorted(at, np.arange(0, len(data), _HASH_BLOCK)), len(at)))
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):  # blocks that fit the processor's cache
+        low, high = at[a], ends[b - 1]
+        place = np.arange(low, high) - np.repeat(at[a:b], ends[a:b] - at[a:b])
+        out[a:b] = np.add.reduceat(_LETTERS[data[low:high]] * factors[place], at[a:b] - low)
+    return mixed(out), np.searchsorted(at, rows)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit values, one to one."""
     h = h ^ (h >> np.uint64(33))
@@ -96,6 +120,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+_HASH_BLOCK = 1 << 17
+_LETTERS = mixed(np.arange(1000, 1256, dtype=np.uint64))
+_LETTERS[ord("A"):ord("Z") + 1] = _LETTERS[ord("a"):ord("z") + 1]
+_LETTERS[SPACE] = 0
+
+
 def windows(values: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` values within a row.
 
