@@ -8,7 +8,7 @@ period, aggregated partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msglake.functions.timefmt import day_key
@@ -123,17 +123,17 @@ def receive_delay_percentiles(records: DataFrame) -> DataFrame:
 def reject_summary(outcome_rows: DataFrame) -> DataFrame:
     """Per UTC day of receipt and error code: rejected records, distinct message ids and share of the day.
 
-    One grouping on (day, error) with stored records under a null error;
-    the day totals are then summed over those few rows per day.
+    One grouping on (day, error) with stored records under a null error, whose
+    message ids are not told apart; the day totals are sums over its few rows per day.
     """
+    rejected = F.col("error").isNotNull()
     rec = outcome_rows.where(F.col("pos").isNotNull()).withColumn("day", day_key(F.col("received_at")))
     g = rec.groupBy("day", "error").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("message_id").alias("distinct_messages"))
-    totals = g.groupBy("day").agg(F.sum("n").alias("day_total"))
-    return (g.where(F.col("error").isNotNull()).join(totals, "day")
-            .select("day", "error", F.col("n").alias("rejected"), "distinct_messages",
-                    (F.col("n") / F.col("day_total")).cast("double").alias("share")))
+        F.count(F.lit(1)).alias("rejected"),
+        F.count_distinct(F.when(rejected, F.col("message_id"))).alias("distinct_messages"))
+    share = F.col("rejected") / F.sum("rejected").over(Window.partitionBy("day"))
+    return (g.withColumn("share", share.cast("double")).where(rejected)
+            .select("day", "error", "rejected", "distinct_messages", "share"))
 
 
 DEAD_LETTER_LOG = "message_id string, attempts bigint, last_attempt_at timestamp, status string, revision bigint"
