@@ -6,10 +6,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, tokenfile
 from msglake.llm.tokens import default_tokenizer
+from msglake.llm.words import word_hashes, words
 
 # Empty, null, blank and very long texts, copies, near copies, and tokenizer edge cases.
 RND = random.Random(5)
@@ -128,3 +130,12 @@ def test_language_gradients_and_held_out_accuracy(spark):
     network = langid.train(docs.where(~langid.held_out()), steps=40, batch=64)
     got = {r.doc_id: r.lang_pred for r in langid.predict(docs, network).collect()}
     assert got == {i: k for i, _, k in rows[:60]} | {100: "und", 101: "und", 102: "und"}
+
+
+def test_word_hashes_tell_words_apart_as_their_text_does():
+    texts = pa.array(["", None, " a", "A b\t", "  ", "ab ba", "é É B\n\x0bq\x1fz", "x" * 300_000 + " b", " "])
+    hashes, starts = word_hashes(texts)
+    found = words(texts)
+    spelled = [found.vocabulary[c] for c in found.codes]
+    assert starts.tolist() == found.starts.tolist()
+    assert len(set(zip(hashes.tolist(), spelled))) == len(set(hashes.tolist())) == len(set(spelled))
