@@ -28,6 +28,7 @@ UNITS = frozenset("""mm cm m km in ft yd mi g kg mg t lb lbs oz ml l s sec min h
     day days week weeks month months year years dollar dollars cent cents euro euros degree degrees""".split())
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|[a-z]{1,3})?")
 _LITERAL, _NUM, _NAME, _UNIT = range(4)
+_RESULT = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("covered", pa.float64()), ("reworded", pa.bool_())])
 
 
 def _classes(vocabulary: list[bytes]):
@@ -45,53 +46,84 @@ def _classes(vocabulary: list[bytes]):
 
 
 def _templates(part: pa.RecordBatch, width: int, known: np.ndarray | None = None):
-    """Template windows of each row: (row, position, hash, value of each slot), without those that are mostly slots."""
+    """Template windows of each row: (row, position, hash, whether it is firm, value of each slot), without those that are mostly slots.
+
+    A capitalised word that opens a sentence may be a name or not. Windows with
+    such words are given twice: once with the words as they are, and once, not
+    firm, with all of them as names.
+    """
     found = words(part.column("text"), lower=False)
     if not len(found.codes):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), []
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool), []
     bare, kinds, capital, ends = _classes(found.vocabulary)
     codes, starts = found.codes, found.starts
-    kind = kinds[codes]
-    # A capital makes a name, but for a sentence's first word; a unit follows a number.
+    sure = kinds[codes]
     opens = np.ones(len(codes), bool)
     opens[1:] = ends[codes[:-1]]
     opens[starts[:-1][starts[:-1] < len(codes)]] = True
-    kind[(kind == _LITERAL) & capital[codes] & ~opens] = _NAME
+    named = (sure == _LITERAL) & capital[codes]
+    sure[named & ~opens] = _NAME
     after = np.zeros(len(codes), bool)
-    after[1:] = kind[:-1] == _NUM
-    kind[(kind == _UNIT) & ~after] = _LITERAL
+    after[1:] = sure[:-1] == _NUM
+    sure[(sure == _UNIT) & ~after] = _LITERAL
     own = hashed([w.encode() for w in bare])
     typed = hashed([b"\0", b"\0number", b"\0name", b"\0unit"])
-    values = np.where(kind == _LITERAL, own[codes], typed[kind])
-    hashes, edges = windows(values, starts, width)
-    row = np.repeat(np.arange(len(starts) - 1), np.diff(edges))
-    at = np.arange(len(hashes)) - edges[:-1][row]
-    slots = np.concatenate([[0], np.cumsum(kind != _LITERAL)])
-    first = starts[row] + at
-    filled = (np.diff(starts)[row] >= width)
-    keep = filled if known is None else filled & known[(hashes >> np.uint64(64 - _MAP_BITS)).astype(np.int64)]
-    keep = np.flatnonzero(keep)
-    first = first[keep]
-    literal = (slots[first + width] - slots[first]) * 2 <= width
-    keep, first = keep[literal], first[literal]
-    said = [{str(k): bare[codes[f + k]] for k in range(width) if kind[f + k]} for f in first.tolist()]
-    return row[keep], at[keep], hashes[keep], said
+    unsure = np.concatenate([[0], np.cumsum(named & opens)])
+    parts = []
+    for firm, kind in ((True, sure), (False, np.where(named, _NAME, sure))):
+        hashes, edges = windows(np.where(kind == _LITERAL, own[codes], typed[kind]), starts, width)
+        row = np.repeat(np.arange(len(starts) - 1), np.diff(edges))
+        at = np.arange(len(hashes)) - edges[:-1][row]
+        keep = np.diff(starts)[row] >= width
+        if known is not None:
+            keep &= known[(hashes >> np.uint64(64 - _MAP_BITS)).astype(np.int64)]
+        keep = np.flatnonzero(keep)
+        first = starts[row[keep]] + at[keep]
+        slots = np.concatenate([[0], np.cumsum(kind != _LITERAL)])
+        told = (slots[first + width] - slots[first]) * 2 <= width
+        if not firm:
+            told &= unsure[first + width] > unsure[first]
+        keep, first = keep[told], first[told]
+        said = [{str(k): bare[codes[f + k]] for k in range(width) if kind[f + k]} for f in first.tolist()]
+        parts.append((row[keep], at[keep], hashes[keep], np.full(len(keep), firm), said))
+    (*one, said), (*other, more) = parts
+    return *(np.concatenate(pair) for pair in zip(one, other)), said + more
 
 
 def _windows(texts: DataFrame, width: int, known=None) -> DataFrame:
-    """(id, pos, template, slots) of the template windows in ``texts`` (id, text)."""
+    """(id, pos, template, firm, slots) of the template windows in ``texts`` (id, text)."""
 
     def cut(batches):
         bits = None if known is None else np.unpackbits(np.frombuffer(known.value, np.uint8)).astype(bool)
         for batch in batches:
             for part in chunks(batch):
-                row, at, hashes, said = _templates(part, width, bits)
+                row, at, hashes, firm, said = _templates(part, width, bits)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(row)), pa.array(at, pa.int32()), pa.array(hashes.view(np.int64)),
-                     pa.array([list(s.items()) for s in said], pa.map_(pa.string(), pa.string()))],
-                    ["id", "pos", "template", "slots"])
+                     pa.array(firm), pa.array([list(s.items()) for s in said], pa.map_(pa.string(), pa.string()))],
+                    ["id", "pos", "template", "firm", "slots"])
+
+    return texts.mapInArrow(cut, "id long, pos int, template long, firm boolean, slots map<string,string>")
+
 
-    return texts.mapInArrow(cut, "id long, pos int, template long, slots map<string,string>")
+def _places(matches: list[dict]) -> dict[int, tuple[set[int], dict[str, str]]]:
+    """Per shift between document and question: the question's windows found there, and the counterpart of each value.
+
+    Shifts at which firm windows give a value two counterparts are left out.
+    Of the other windows only those count that agree with what is known.
+    """
+    places, torn = {}, set()
+    for m in sorted(matches, key=lambda m: (not m["firm"], m["shift"], m["pos"])):
+        held, values = places.setdefault(m["shift"], (set(), {}))
+        said = {s["key"]: s["value"] for s in m["said"]}
+        pairs = [(a["value"], said.get(a["key"])) for a in m["asked"]]
+        merged = dict(pairs)
+        if all(merged[a] == b == values.get(a, b) for a, b in pairs):
+            held.add(m["pos"])
+            values.update(merged)
+        elif m["firm"]:
+            torn.add(m["shift"])
+    return {shift: place for shift, place in places.items() if shift not in torn}
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, share: float = 0.5) -> DataFrame:
@@ -116,19 +148,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, share: flo
     known = spark.sparkContext.broadcast(np.packbits(marks).tobytes())
 
     found = _windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null"), width, known)
-    pairs = (found.alias("d").join(asked.alias("q"), "template")
-             .select(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), (F.col("d.pos") - F.col("q.pos")).alias("shift"),
-                     F.col("q.pos").alias("pos"), F.expr("map_entries(d.slots)").alias("own"), F.col("q.slots").alias("slots")))
-    place = ["doc_id", "item_id", "shift"]
-    held = pairs.groupBy(*place).agg(F.countDistinct("pos").alias("n"))
-    values = (pairs.select(*place, "slots", F.explode("own").alias("s"))
-              .select(*place, F.col("slots")[F.col("s.key")].alias("asked"), F.col("s.value").alias("said"))
-              .groupBy(*place, "asked").agg(F.min("said").alias("low"), F.max("said").alias("high"))
-              .groupBy(*place).agg(F.max(F.col("low") != F.col("high")).alias("torn"),
-                                   F.max(F.col("low") != F.col("asked")).alias("reworded")))
+    matches = (found.alias("d").join(asked.alias("q"), "template")
+               .groupBy(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"))
+               .agg(F.collect_set(F.struct(
+                   (F.col("d.pos") - F.col("q.pos")).alias("shift"), F.col("q.pos").alias("pos"), (F.col("d.firm") & F.col("q.firm")).alias("firm"),
+                   F.map_entries("q.slots").alias("asked"), F.map_entries("d.slots").alias("said"))).alias("matches")))
     sizes = asked.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("pos").alias("size"))
-    return (held.join(values, place, "left").join(sizes, "item_id")
-            .withColumn("covered", F.col("n") / F.col("size"))
-            .where((F.col("covered") >= share) & ~F.coalesce("torn", F.lit(False)))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max("covered").alias("covered"), F.min(F.coalesce("reworded", F.lit(False))).alias("reworded")))
+
+    def judge(batches):
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                found = [(len(held) / row["size"], any(a != b for a, b in values.items()))
+                         for held, values in _places(row["matches"]).values() if len(held) >= share * row["size"]]
+                if found:
+                    rows.append((row["doc_id"], row["item_id"], max(c for c, _ in found), all(r for _, r in found)))
+            yield pa.RecordBatch.from_pylist([dict(zip(_RESULT.names, r)) for r in rows], _RESULT)
+
+    return matches.join(sizes, "item_id").mapInArrow(judge, "doc_id long, item_id long, covered double, reworded boolean")

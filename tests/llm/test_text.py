@@ -103,6 +103,19 @@ def test_a_reworded_question_is_found_and_a_chance_match_is_not(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(0, 9, True), (1, 9, False)]
 
 
+def _leaks(spark, question, *texts):
+    found = decontaminate.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                spark.createDataFrame([(1, question)], "item_id long, text string"))
+    return {r.doc_id: (r.covered, r.reworded) for r in found.collect()}
+
+
+def test_a_name_that_opens_sentences_can_be_another(spark):
+    question = "{0} has 5 apples. {0} buys 7 more apples. {0} eats 3 apples. How many apples does {0} have?"
+    lower = question.format("Tom").replace("How", "how")
+    found = _leaks(spark, question.format("Tom"), "Text. " + question.format("Ann"), question.format("Tom"), lower)
+    assert found == {0: (1.0, True), 1: (1.0, False), 2: (1.0, False)}
+
+
 def test_licence_notices(spark):
     texts = ["Text.\n  released under THE mit license\nmore", "Released under a licence", None, "", "MIT",
              "Licensed under the\nApache License, Version 2.0."]
