@@ -1,9 +1,9 @@
 """Finds benchmark questions in documents, also with other numbers, names or units.
 
-Texts are turned into templates: numbers, names and units become typed
-placeholders. Documents and questions that share windows of a template are
-joined on them. A re-parameterised copy replaces each value by one other value
-throughout; matches that don't are chance.
+Texts are turned into templates: numbers with their units and names of one or
+more words become typed placeholders. Documents and questions that share
+windows of a template are joined on them. A re-parameterised copy replaces each
+value by one other value throughout; matches that don't are chance.
 """
 
 from __future__ import annotations
@@ -27,22 +27,25 @@ UNITS = frozenset("""mm cm m km in ft yd mi g kg mg t lb lbs oz ml l s sec min h
     ounce ounces ton tons liter liters litre litres gallon gallons second seconds minute minutes hour hours
     day days week weeks month months year years dollar dollars cent cents euro euros degree degrees""".split())
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|[a-z]{1,3})?")
-_LITERAL, _NUM, _NAME, _UNIT = range(4)
+_LITERAL, _NUM, _NAME = range(3)
 _RESULT = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("covered", pa.float64()), ("reworded", pa.bool_())])
 
 
 def _classes(vocabulary: list[bytes]):
-    """Per distinct word: its bare form, kind of slot if it always is one, whether it may be a name, and if it ends a sentence."""
-    bare, kind, capital, ends = [], [], [], []
+    """Per distinct word: its bare form, kind of slot if it always is one, whether it may be a name or a unit, and if it ends a sentence or a phrase."""
+    bare, kind, capital, unit, ends, halts = [], [], [], [], [], []
     for word in vocabulary:
         text = word.decode("utf-8", "replace")
         core = text.strip(".,;:!?\"'()[]{}«»“”‘’…¿¡") or text
         low = core.lower()
         bare.append(low)
-        kind.append(_NUM if _NUMBER.fullmatch(low) else _UNIT if low in UNITS else _LITERAL)
+        kind.append(_NUM if _NUMBER.fullmatch(low) else _LITERAL)
+        unit.append(low in UNITS)
         capital.append(core[0].isupper() and (len(core) == 1 or core[1:].islower()))
-        ends.append(text.rstrip("\"')]»”’")[-1:] in ".!?:…")
-    return bare, np.array(kind, np.int8), np.array(capital, bool), np.array(ends, bool)
+        last = text.rstrip("\"')]»”’")[-1:]
+        ends.append(last in ".!?:…")
+        halts.append(last in ".!?:…,;")
+    return bare, np.array(kind, np.int8), *(np.array(x, bool) for x in (capital, unit, ends, halts))
 
 
 def _templates(part: pa.RecordBatch, width: int, known: np.ndarray | None = None):
@@ -50,12 +53,16 @@ def _templates(part: pa.RecordBatch, width: int, known: np.ndarray | None = None
 
     A capitalised word that opens a sentence may be a name or not. Windows with
     such words are given twice: once with the words as they are, and once, not
-    firm, with all of them as names.
+    firm, with all of them as names. Adjoining name words are one name, and a
+    unit belongs to the number before it; positions count words after that.
+    Windows with such values are also given by their single words, so that a
+    short question has some. The value of a name is its last word, as a
+    capitalised word before it may belong to the text around.
     """
     found = words(part.column("text"), lower=False)
     if not len(found.codes):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool), []
-    bare, kinds, capital, ends = _classes(found.vocabulary)
+    bare, kinds, capital, unit, ends, halts = _classes(found.vocabulary)
     codes, starts = found.codes, found.starts
     sure = kinds[codes]
     opens = np.ones(len(codes), bool)
@@ -63,31 +70,53 @@ def _templates(part: pa.RecordBatch, width: int, known: np.ndarray | None = None
     opens[starts[:-1][starts[:-1] < len(codes)]] = True
     named = (sure == _LITERAL) & capital[codes]
     sure[named & ~opens] = _NAME
-    after = np.zeros(len(codes), bool)
-    after[1:] = sure[:-1] == _NUM
-    sure[(sure == _UNIT) & ~after] = _LITERAL
+    follows = ~opens
+    follows[1:] &= ~halts[codes[:-1]]
+    measured = np.zeros(len(codes), bool)
+    measured[1:] = follows[1:] & unit[codes[1:]] & (sure[:-1] == _NUM)
+    sure[measured] = _NUM
     own = hashed([w.encode() for w in bare])
-    typed = hashed([b"\0", b"\0number", b"\0name", b"\0unit"])
-    unsure = np.concatenate([[0], np.cumsum(named & opens)])
+    typed = hashed([b"\0", b"\0number", b"\0name"])
+    free = np.where(named, _NAME, sure)
+
+    def inner(kind):
+        """Words that belong to the one before."""
+        out = measured.copy()
+        out[1:] |= follows[1:] & (kind[1:] == _NAME) & (kind[:-1] == _NAME)
+        return out
+
+    heads = np.flatnonzero(~inner(free))
+    place = np.searchsorted(heads, np.arange(len(codes)), "right") - 1
+    origin = np.searchsorted(heads, starts)
     parts = []
-    for firm, kind in ((True, sure), (False, np.where(named, _NAME, sure))):
-        hashes, edges = windows(np.where(kind == _LITERAL, own[codes], typed[kind]), starts, width)
+    # Each form but the first gives only windows that hold a word it reads in another way.
+    for form, (firm, kind, joined, other) in enumerate(((True, sure, inner(sure), None),
+                                                        (True, sure, np.zeros(len(codes), bool), inner(sure)),
+                                                        (False, free, inner(free), named & opens))):
+        head = np.flatnonzero(~joined)
+        ends_at = np.append(head, len(codes))
+        kind, begins = kind[head], np.searchsorted(head, starts)
+        hashes, edges = windows(np.where(kind == _LITERAL, own[codes[head]], typed[kind]), begins, width)
+        if form == 1:  # single words match single words only
+            hashes = ~hashes
         row = np.repeat(np.arange(len(starts) - 1), np.diff(edges))
         at = np.arange(len(hashes)) - edges[:-1][row]
-        keep = np.diff(starts)[row] >= width
+        keep = np.diff(begins)[row] >= width
         if known is not None:
             keep &= known[(hashes >> np.uint64(64 - _MAP_BITS)).astype(np.int64)]
         keep = np.flatnonzero(keep)
-        first = starts[row[keep]] + at[keep]
+        first = begins[row[keep]] + at[keep]
         slots = np.concatenate([[0], np.cumsum(kind != _LITERAL)])
         told = (slots[first + width] - slots[first]) * 2 <= width
-        if not firm:
-            told &= unsure[first + width] > unsure[first]
+        if other is not None:
+            others = np.concatenate([[0], np.cumsum(other)])
+            told &= others[ends_at[first + width]] > others[ends_at[first]]
         keep, first = keep[told], first[told]
-        said = [{str(k): bare[codes[f + k]] for k in range(width) if kind[f + k]} for f in first.tolist()]
-        parts.append((row[keep], at[keep], hashes[keep], np.full(len(keep), firm), said))
-    (*one, said), (*other, more) = parts
-    return *(np.concatenate(pair) for pair in zip(one, other)), said + more
+        said = [{str(k): "".join(bare[c] for c in codes[ends_at[k + f] if kind[k + f] == _NUM else ends_at[k + f + 1] - 1:ends_at[k + f + 1]])
+                 for k in range(width) if kind[k + f]} for f in first.tolist()]
+        parts.append((row[keep], place[head[first]] - origin[row[keep]], hashes[keep], np.full(len(keep), firm), said))
+    *arrays, said = zip(*parts)
+    return *(np.concatenate(a) for a in arrays), [x for one in said for x in one]
 
 
 def _windows(texts: DataFrame, width: int, known=None) -> DataFrame:
@@ -110,11 +139,13 @@ def _places(matches: list[dict]) -> dict[int, tuple[set[int], dict[str, str]]]:
     """Per shift between document and question: the question's windows found there, and the counterpart of each value.
 
     Shifts at which firm windows give a value two counterparts are left out.
-    Of the other windows only those count that agree with what is known.
+    Other windows only add what these lack, if they agree with what is known.
     """
     places, torn = {}, set()
     for m in sorted(matches, key=lambda m: (not m["firm"], m["shift"], m["pos"])):
         held, values = places.setdefault(m["shift"], (set(), {}))
+        if not m["firm"] and m["pos"] in held:
+            continue
         said = {s["key"]: s["value"] for s in m["said"]}
         pairs = [(a["value"], said.get(a["key"])) for a in m["asked"]]
         merged = dict(pairs)
@@ -126,20 +157,37 @@ def _places(matches: list[dict]) -> dict[int, tuple[set[int], dict[str, str]]]:
     return {shift: place for shift, place in places.items() if shift not in torn}
 
 
+def _joined(places: dict[int, tuple[set[int], dict[str, str]]], reach: int) -> list[tuple[int, bool]]:
+    """Around each place, how many of the question's windows are found up to ``reach`` words off, and whether a value differs.
+
+    Words put in or left out move what follows to another shift. Places that
+    give a value another counterpart do not belong together.
+    """
+    out = []
+    for shift, (held, values) in places.items():
+        held, values = set(held), dict(values)
+        near = [places[k] for k in range(shift - reach, shift + reach + 1) if k != shift and k in places]
+        for more, other in sorted(near, key=lambda p: -len(p[0])):
+            if not more <= held and all(values.get(a, b) == b for a, b in other.items()):
+                held |= more
+                values |= other
+        out.append((len(held), any(a != b for a, b in values.items())))
+    return out
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, share: float = 0.5) -> DataFrame:
     """Documents (doc_id, text) that hold a question of ``benchmark`` (item_id, text).
 
     Returns doc_id, item_id, ``covered`` (share of the question's template
-    windows found in one place) and ``reworded`` (whether a number, name or
+    windows found in one place, words put in or left out aside) and ``reworded`` (whether a number, name or
     unit differs). A question counts as held if at least ``share`` of its
     windows are, and each of its values has one counterpart in the document.
-    Its first word is left out, since a capital there says nothing. Questions
-    with ``width`` words or fewer are too short to tell and match nothing, as
-    do null texts and ids. Repeated rows count once.
+    Questions with ``width`` words or fewer are too short to tell and match
+    nothing, as do null texts and ids. Repeated rows count once.
     """
     spark = docs.sparkSession
     items = (benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null"))
-    asked = _windows(items, width).where("pos > 0")
+    asked = _windows(items.where(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")) > width), width)
     asked = asked.dropDuplicates(["id", "pos", "template"])
     # A map of fixed size drops nearly all other windows before anything is shuffled; the join below is exact.
     places = (asked.select(F.shiftrightunsigned("template", 64 - _MAP_BITS).cast("int").alias("p")).distinct().toPandas()["p"])
@@ -159,8 +207,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, share: flo
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                found = [(len(held) / row["size"], any(a != b for a, b in values.items()))
-                         for held, values in _places(row["matches"]).values() if len(held) >= share * row["size"]]
+                places = _joined(_places(row["matches"]), max(width, row["size"] // 2))
+                found = [(n / row["size"], reworded) for n, reworded in places if n >= share * row["size"]]
                 if found:
                     rows.append((row["doc_id"], row["item_id"], max(c for c, _ in found), all(r for _, r in found)))
             yield pa.RecordBatch.from_pylist([dict(zip(_RESULT.names, r)) for r in rows], _RESULT)

@@ -116,6 +116,15 @@ def test_a_name_that_opens_sentences_can_be_another(spark):
     assert found == {0: (1.0, True), 1: (1.0, False), 2: (1.0, False)}
 
 
+def test_a_longer_value_or_another_word_does_not_hide_a_question(spark):
+    question = ("when the old train leaves for {} at noon with all of its seats taken and then {} drives {} "
+                "through quiet hills how many empty places will be left for people who wait there")
+    asked = question.format("Paris", "slowly", "5 km")
+    found = _leaks(spark, asked, question.format("New York", "slowly", "5 km"), question.format("Paris", "slowly", "5km"),
+                   question.format("Paris", "very slowly", "5 km"), " ".join(asked.split()[:14]))
+    assert found == {0: (1.0, True), 1: (1.0, False), 2: (found[2][0], False)} and found[2][0] > 0.6
+
+
 def test_licence_notices(spark):
     texts = ["Text.\n  released under THE mit license\nmore", "Released under a licence", None, "", "MIT",
              "Licensed under the\nApache License, Version 2.0."]
