@@ -132,6 +132,16 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.licence, r.score, r.line) for r in found.collect()) == [(0, "MIT", 1.0, 1), (5, "Apache-2.0", 1.0, None)]
 
 
+def test_licences_in_longer_lines_across_lines_and_in_full(spark):
+    full = {k: t for k, t in licences.notices(spark).collect() if len(t) > 900}
+    texts = ["The scripts in this folder are released under the MIT License. They are old.",
+             "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except\n# in compliance with the License.",
+             *(f"Copyright of someone\n\n{full[k]}\nmore text" for k in ("MIT", "BSD-3-Clause", "GPL-3.0"))]
+    found = licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.notices(spark))
+    got = {(r.doc_id, r.licence): r.score for r in found.collect()}
+    assert [got.get((i, k)) for i, k in enumerate(["MIT", "Apache-2.0", "MIT", "BSD-3-Clause", "GPL-3.0"])] == [1.0] * 5
+
+
 def test_language_gradients_and_held_out_accuracy(spark):
     w = {k: v.astype(np.float64) for k, v in langid._start(2, 3, np.random.default_rng(0)).items()}
     x, on, _ = langid._cut([b"abc", b"hello"])
