@@ -121,17 +121,27 @@ def _passages(docs: DataFrame, templates: DataFrame, least: float) -> DataFrame:
             .select("doc_id", "copy", "licence", "m.score", "first", (-F.col("m.end")).alias("last"), "line", F.col("m.end_line").alias("last_line")))
 
 
+def _best_fitting(passages: DataFrame) -> DataFrame:
+    """The passages that fit at least as well as any other on half of their words or more."""
+    word = Window.partitionBy("doc_id", "copy", "word")
+    return (passages.withColumn("word", F.explode(F.sequence("first", "last")))
+            .withColumn("best", F.col("score") == F.max("score").over(word))
+            .groupBy(*passages.columns).agg(F.avg(F.col("best").cast("int")).alias("share"))
+            .where("share >= 0.5").select(*passages.columns))
+
+
 def scan(docs: DataFrame, templates: DataFrame, least: float = 0.9) -> DataFrame:
     """Licences stated in ``docs`` (doc_id, text) by ``templates`` (licence, text).
 
     Compares every run of words, also across line ends. Returns a row for each
     document and licence whose best passage has a Dice coefficient of at least
     ``least``: doc_id, licence, score, and ``line`` (from 0; null if the passage
-    has several lines). Case, punctuation and white space do not count;
+    has several lines). Where passages overlap, only the best-fitting licence
+    counts, as the notices of two versions differ in a word. Case, punctuation and white space do not count;
     repeated bigrams count as often as both sides have them. Templates of fewer
     than two words match nothing, as do nulls. Repeated doc_ids count as one
     document.
     """
-    return (_passages(docs, templates, least).groupBy("doc_id", "licence")
+    return (_best_fitting(_passages(docs, templates, least)).groupBy("doc_id", "licence")
             .agg(F.max(F.struct("score", (-F.col("line")).alias("line"), (-F.col("last_line")).alias("last"))).alias("m"))
             .select("doc_id", "licence", "m.score", F.when(F.col("m.line") == F.col("m.last"), -F.col("m.line")).alias("line")))

@@ -138,8 +138,16 @@ def test_licences_in_longer_lines_across_lines_and_in_full(spark):
              "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except\n# in compliance with the License.",
              *(f"Copyright of someone\n\n{full[k]}\nmore text" for k in ("MIT", "BSD-3-Clause", "GPL-3.0"))]
     found = licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.notices(spark))
-    got = {(r.doc_id, r.licence): r.score for r in found.collect()}
-    assert [got.get((i, k)) for i, k in enumerate(["MIT", "Apache-2.0", "MIT", "BSD-3-Clause", "GPL-3.0"])] == [1.0] * 5
+    got = sorted((r.doc_id, r.licence, r.score) for r in found.collect())
+    assert got == [(i, k, 1.0) for i, k in enumerate(["MIT", "Apache-2.0", "MIT", "BSD-3-Clause", "GPL-3.0"])]
+
+
+def test_a_notice_counts_for_its_own_version_only(spark):
+    notice = "This work is licensed under the GNU General Public License, version {}."
+    texts = [notice.format(3), notice.format(2), notice.format(3) + "\n" + notice.format(2)]
+    found = licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.notices(spark))
+    assert sorted((r.doc_id, r.licence, r.score) for r in found.collect()) == [
+        (0, "GPL-3.0", 1.0), (1, "GPL-2.0", 1.0), (2, "GPL-2.0", 1.0), (2, "GPL-3.0", 1.0)]
 
 
 def test_language_gradients_and_held_out_accuracy(spark):
