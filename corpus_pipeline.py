@@ -18,7 +18,12 @@ from msglake.llm.tokens import default_tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language: those without text or letters go. The model learns from the documents' own labels."""
+    """Documents with a letter; those without text or letters have no language and go.
+
+    The model learns from the documents' own labels. Which language it finds,
+    and how sure it is, rejects nothing: texts in languages it has not learned
+    and noise with a few letters stay.
+    """
     network = langid.train(docs.where(~langid.held_out()))
     rejected = langid.predict(docs, network).where(F.col("lang_pred") == langid.UNDETERMINED)
     return docs.where("doc_id is not null").join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
