@@ -32,7 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat an earlier one; those of which nothing is left go."""
     found = linededup.without_repeated_lines(spark, docs)
-    return (found.where("lines_removed = 0 or trim(text) <> ''")
+    return (found.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"(?U)\S"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

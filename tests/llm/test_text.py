@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, tokenfile
 from msglake.llm.tokens import default_tokenizer
 from msglake.llm.words import word_hashes, words
@@ -103,6 +104,12 @@ def test_a_reworded_question_is_found_and_a_chance_match_is_not(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(0, 9, True), (1, 9, False)]
 
 
+def test_a_copy_of_which_only_blank_lines_are_left_goes(spark):
+    text = "one line of words that is long enough to count\n\n\t\n\nand a second line that is long enough to count"
+    docs = spark.createDataFrame([(1, text, len(text)), (2, text, len(text))], "doc_id long, text string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.unrepeated_lines(spark, docs, "").collect()] == [1]
+
+
 def _leaks(spark, question, *texts):
     found = decontaminate.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
                                 spark.createDataFrame([(1, question)], "item_id long, text string"))
