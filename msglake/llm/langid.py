@@ -130,6 +130,11 @@ def _cut(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return flat.T, np.arange(steps)[:, None] < length[None, :], np.array([k for k, _ in pieces], np.int64)
 
 
+def _spread(codes: np.ndarray, most: int = 1000) -> np.ndarray:
+    """Up to ``most`` of the words, evenly spaced from the first to the end."""
+    return codes[::max(1, -(-len(codes) // most))]
+
+
 def train(labelled: DataFrame, documents_each: int = 400, hidden: int = 16, steps: int = 300, batch: int = 256,
           seed: int = 7) -> Network:
     """Fits a network on ``labelled`` (doc_id, text, lang).
@@ -153,8 +158,7 @@ def train(labelled: DataFrame, documents_each: int = 400, hidden: int = 16, step
             found = words(batch.column("text"))
             lists = []
             for a, b in zip(found.starts, found.starts[1:]):
-                own = found.codes[a:b][::max(1, (b - a) // 1000)][:1000]
-                lists.append([w[:LONGEST] for w in (_letters(found.vocabulary[c]) for c in own) if w])
+                lists.append([w[:LONGEST] for w in (_letters(found.vocabulary[c]) for c in _spread(found.codes[a:b])) if w])
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(lists, pa.list_(pa.binary()))], ["lang", "words"])
 
     rows = (usable.join(F.broadcast(picked.distinct()), "doc_id", "left_semi").select("lang", "text")

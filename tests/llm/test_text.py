@@ -179,6 +179,12 @@ def test_language_gradients_and_held_out_accuracy(spark):
     assert got == {i: k for i, _, k in rows[:60]} | {100: "und", 101: "und", 102: "und"}
 
 
+def test_the_training_sample_reaches_the_end_of_a_text():
+    for n in (0, 1, 1000, 1001, 1999, 2000, 54321):
+        taken = langid._spread(np.arange(n))
+        assert len(taken) <= 1000 and (n == 0 or taken[0] == 0 and n - taken[-1] <= -(-n // 1000))
+
+
 def test_word_hashes_tell_words_apart_as_their_text_does():
     texts = pa.array(["", None, " a", "A b\t", "  ", "ab ba", "é É B\n\x0bq\x1fz", "x" * 300_000 + " b", " "])
     hashes, starts = word_hashes(texts)
