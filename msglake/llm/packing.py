@@ -8,7 +8,10 @@ and Spark deals the pieces out by the solution.
 
 from __future__ import annotations
 
+import logging
+import math
 import zlib
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from msglake.llm.tokens import encode
 from msglake.llm.words import chunks
 
 CAPACITY = 2048
+_log = logging.getLogger(__name__)
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -54,8 +58,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
 
 
-def _best_pattern(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """How often each length appears in the most valuable sequence (unbounded knapsack)."""
+def _best_pattern(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
+    """How often each length appears in the most valuable sequence (unbounded knapsack), and its value."""
     value = np.zeros(capacity + 1)
     choice = np.full(capacity + 1, -1)
     for room in range(int(lengths[0]), capacity + 1):
@@ -69,7 +73,7 @@ def _best_pattern(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> np.
         k = choice[room]
         pattern[k] += 1
         room -= int(lengths[k])
-    return pattern
+    return pattern, float(value[capacity])
 
 
 def _filled(left: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -87,28 +91,20 @@ def _filled(left: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
     return pattern
 
 
-def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 120,
-                   rate: float = 0.5) -> list[tuple[np.ndarray, int]]:
-    """(pattern, how many sequences follow it) for ascending ``lengths`` with their ``counts``.
+class Plan(NamedTuple):
+    """``sequences`` (pattern, how many follow it), the least number any packing needs, and the share of pieces the program placed."""
 
-    The covering program (fewest sequences that hold every piece) is solved by
-    multiplicative weights: each round prices the lengths, takes the pattern of
-    most value, and lowers the prices of what it covers. The averaged solution
-    is rounded down to whole sequences; what that leaves is filled longest
-    first. Both parts run over the histogram, so their cost does not depend on
-    the number of pieces.
-    """
-    if not len(lengths):
-        return []
-    weights = lengths / capacity
-    used: dict[bytes, float] = {}
-    for _ in range(rounds):
-        pattern = _best_pattern(weights, lengths, capacity)
-        on = pattern > 0
-        amount = float(np.min(counts[on] / pattern[on]))
-        used[pattern.tobytes()] = used.get(pattern.tobytes(), 0.0) + amount
-        weights = weights * np.exp(-rate * amount * pattern / counts)
-        weights = weights / weights.max()
+    sequences: list[tuple[np.ndarray, int]]
+    bound: int
+    placed: float
+
+    @property
+    def total(self) -> int:
+        return sum(times for _, times in self.sequences)
+
+
+def _whole(used: dict[bytes, float], lengths: np.ndarray, counts: np.ndarray, capacity: int, bound: int) -> Plan:
+    """Whole sequences by the program's patterns; what those leave is filled longest first."""
     covered = sum(x * np.frombuffer(p, np.int64) for p, x in used.items())
     scale = 1 / max(1.0, float(np.max(covered / counts)))
     left, plan = counts.copy(), []
@@ -119,13 +115,50 @@ def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, round
         if times:
             plan.append((pattern, times))
             left = left - times * pattern
+    placed = 1 - float(left.sum() / counts.sum())
     while left.any():
         pattern = _filled(left, lengths, capacity)
         on = pattern > 0
         times = int(np.min(left[on] // pattern[on]))
         plan.append((pattern, times))
         left = left - times * pattern
-    return plan
+    return Plan(plan, bound, placed)
+
+
+def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 120, rate: float = 0.5) -> Plan:
+    """Which lengths share a sequence, for ascending ``lengths`` with their ``counts``.
+
+    The covering program (fewest sequences that hold every piece) is solved by
+    multiplicative weights: each round prices the lengths, takes the pattern of
+    most value, and lowers the prices of what it covers. Prices under which no
+    sequence is worth more than one bound the number of sequences from below.
+    After every ``rounds`` rounds the averaged solution is made whole; the
+    program ends when the gap to the bound is closed or has shrunk by less than
+    a hundredth. All parts run over the histogram, so their cost does not
+    depend on the number of pieces.
+    """
+    if not len(lengths):
+        return Plan([], 0, 1.0)
+    weights = lengths / capacity
+    used: dict[bytes, float] = {}
+    best, bound = None, float(counts[2 * lengths > capacity].sum())  # no two of these share a sequence
+    while True:
+        for _ in range(rounds):
+            pattern, value = _best_pattern(weights, lengths, capacity)
+            bound = max(bound, float(weights @ counts) / value)
+            on = pattern > 0
+            amount = float(np.min(counts[on] / pattern[on]))
+            used[pattern.tobytes()] = used.get(pattern.tobytes(), 0.0) + amount
+            weights = weights * np.exp(-rate * amount * pattern / counts)
+            weights = weights / weights.max()
+        least = math.ceil(bound - 1e-6)
+        plan = _whole(used, lengths, counts, capacity, least)
+        gap = np.inf if best is None else best.total - best.bound
+        if best is None or plan.total <= best.total:
+            best = plan
+        best = best._replace(bound=least)
+        if best.total <= least or best.total - least > 0.99 * gap:
+            return best
 
 
 def _slots(plan: list[tuple[np.ndarray, int]], lengths: np.ndarray) -> np.ndarray:
@@ -162,7 +195,9 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> Da
     bases = groups.withColumn("_base", F.coalesce(F.sum("_n").over(by_salt), F.lit(0)))
     histogram = groups.groupBy("length").agg(F.sum("_n").alias("n")).toPandas().sort_values("length")
     lengths, counts = histogram["length"].to_numpy(np.int64), histogram["n"].to_numpy(np.int64)
-    slots = _slots(configurations(lengths, counts, capacity), lengths)
+    plan = configurations(lengths, counts, capacity)
+    _log.info("%d sequences, at least %d needed, %.1f %% of the pieces placed by the program", plan.total, plan.bound, 100 * plan.placed)
+    slots = _slots(plan.sequences, lengths)
     keys = (slots[:, 0] << 44) + slots[:, 1]
 
     ranked = (salted.withColumn("_rank", F.row_number().over(

@@ -179,6 +179,15 @@ def test_language_gradients_and_held_out_accuracy(spark):
     assert got == {i: k for i, _, k in rows[:60]} | {100: "und", 101: "und", 102: "und"}
 
 
+def test_packing_comes_close_to_the_least_number_of_sequences():
+    lengths = np.arange(200, 700, 3)
+    counts = np.random.default_rng(3).integers(1, 500, len(lengths))
+    plan = packing.configurations(lengths, counts, 2048)
+    assert (sum(pattern * times for pattern, times in plan.sequences) == counts).all()
+    assert all(pattern @ lengths <= 2048 for pattern, _ in plan.sequences)
+    assert -(-int(lengths @ counts) // 2048) <= plan.bound <= plan.total <= 1.005 * plan.bound
+
+
 def test_the_training_sample_reaches_the_end_of_a_text():
     for n in (0, 1, 1000, 1001, 1999, 2000, 54321):
         taken = langid._spread(np.arange(n))
