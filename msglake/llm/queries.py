@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msglake.llm import decontaminate, langid, licences, linededup, metricjoin, ngramjoin, packing, tokenfile, warc
+from msglake.llm import decontaminate, langid, licences, linededup, metricjoin, ngramjoin, packing, quality, tokenfile, warc
 from msglake.llm.tokens import default_tokenizer
 
 
@@ -64,3 +64,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     network = langid.train(docs.where(~langid.held_out()))
     return langid.predict(docs, network).select("doc_id", langid.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of every document, by trees that learn from two in three of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    trees = quality.train(docs, _table(spark, tables_dir, "labels").where(~quality.held_out()))
+    return quality.predict(docs, trees).select("doc_id", quality.held_out().alias("held_out"), "score", "predicted")

@@ -163,3 +163,29 @@ def distinct_by_row(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray,
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
     return values[new], np.concatenate([[0], np.cumsum(np.bincount(row[new], minlength=rows))]).astype(np.int64)
+
+
+class Coded(NamedTuple):
+    """Words ``rows[r]`` to ``rows[r + 1]`` belong to row r; equal words have equal codes and ``vocabulary`` names them."""
+
+    rows: np.ndarray
+    begin: np.ndarray  # of each word, in the bytes of all rows
+    codes: np.ndarray
+    vocabulary: pa.Array
+
+
+def coded_words(data: np.ndarray, rows: np.ndarray, gap: np.ndarray) -> Coded:
+    """The longest stretches of bytes outside ``gap`` (a flag per byte value) of each row, exactly as they stand."""
+    inside = ~gap[data]
+    heads = rows[:-1][rows[:-1] < rows[1:]]
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    opens[heads] = inside[heads]
+    begin = np.flatnonzero(opens)
+    if not len(begin):
+        return Coded(np.zeros(len(rows), np.int64), begin, begin, pa.array([], pa.large_binary()))
+    lengths = np.add.reduceat(inside, begin, dtype=np.int64)
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    found = pa.Array.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    found = found.dictionary_encode()
+    return Coded(np.searchsorted(begin, rows), begin, found.indices.to_numpy().astype(np.int64), found.dictionary)
