@@ -6,6 +6,7 @@ import re
 import uuid
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
 
 # Schemes under which the JVM's connectors and Arrow's know the same stores.
 _SAME_STORE = {"s3a": "s3", "s3n": "s3"}
@@ -32,3 +33,9 @@ def open_stream(uri: str):
     """A sequential stream of the file's bytes as stored."""
     store, path = _resolve(uri)
     return store.open_input_stream(path, compression=None)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Deletes an intermediate table that the running job wrote and nothing reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msglake.llm import decontaminate, langid, licences, linededup, metricjoin, ngramjoin, packing, quality, tokenfile, warc
+from msglake.llm import collocations, decontaminate, langid, licences, linededup, metricjoin, ngramjoin, packing, quality, tokenfile, warc
 from msglake.llm.tokens import default_tokenizer
 
 
@@ -71,3 +71,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     trees = quality.train(docs, _table(spark, tables_dir, "labels").where(~quality.held_out()))
     return quality.predict(docs, trees).select("doc_id", quality.held_out().alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    return collocations.collocations(spark, _table(spark, tables_dir, "documents").select("text", "lang"))
