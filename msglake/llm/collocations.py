@@ -18,12 +18,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msglake.config import work_dir
 from msglake.llm.files import remove
-from msglake.llm.words import chunks, coded_words, hashed, mixed, text_bytes
+from msglake.llm.words import chunks, coded_words, hashed, mixed, text_bytes, word_hashes
 
 UNDETERMINED = "und"
 LONGEST = 4
@@ -36,70 +37,92 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _FACTORS = mixed(np.arange(1, LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK_BYTES = 6_000_000
+_WORDS = ["lang", "codes", "linked", "vocabulary", "shard"]
+_ROW = "lang string, codes binary, linked binary, vocabulary binary"
+_ENCODED = pa.schema([("lang", pa.string()), *((c, pa.binary()) for c in _WORDS[1:4]), ("shard", pa.int32())])
 _COUNTS = "lang string, phrase string, words int, start int, slot long, count long"
 
 
-def _grouped(lang: np.ndarray, codes: np.ndarray, at: np.ndarray, words: int, full: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each different phrase that starts at ``at``, and how often it occurs.
+def _encoded(part: pa.RecordBatch):
+    """The words of some documents, as one row per language: codes, the words they stand for, and which words a phrase may go on from."""
+    langs = part.column("lang").dictionary_encode()
+    own = langs.indices.to_numpy()
+    for k, lang in enumerate(langs.dictionary.to_pylist()):
+        data, rows = text_bytes(part.column("text").filter(pa.array(own == k)))
+        data = _LOWER[data]
+        found = coded_words(data, rows, _GAP)
+        if not len(found.codes):
+            continue
+        piece = np.cumsum(_BREAK[data], dtype=np.int64)[found.begin]
+        linked = np.append(piece[1:] == piece[:-1], False)
+        ends = found.rows[1:]
+        linked[ends[ends > 0] - 1] = False
+        yield lang, found.codes.astype(np.int32).tobytes(), np.packbits(linked).tobytes(), b" ".join(found.vocabulary.to_pylist())
+
+
+def _grouped(codes: np.ndarray, at: np.ndarray, words: int, full: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the phrases that start at ``at``: the place in ``at`` of one of each kind, and how often it occurs.
 
     Phrases are sorted by their hashes and told apart by their words, so a
     hash that two of them share splits a count but never merges two.
     """
-    at = at[np.argsort(full)]
-    new = np.ones(len(at), bool)
-    new[1:] = lang[at[1:]] != lang[at[:-1]]
+    order = np.argsort(full)
+    at = at[order]
+    new = np.zeros(len(at), bool)
+    new[:1] = True
     for k in range(words):
-        new[1:] |= codes[at[1:] + k] != codes[at[:-1] + k]
+        own = codes[at + k]
+        new[1:] |= own[1:] != own[:-1]
     first = np.flatnonzero(new)
-    return at[first], np.diff(np.append(first, len(at)))
-
-
-def _phrases(part: pa.RecordBatch, reached: np.ndarray, step: int, shards: int):
-    """The phrases of some documents that are counted in this step, with their counts."""
-    data, rows = text_bytes(part.column("text"))
-    data = _LOWER[data]
-    found = coded_words(data, rows, _GAP)
-    codes, n = found.codes, len(found.codes)
-    if not n:
-        return
-    langs = part.column("lang").dictionary_encode()
-    lang = np.repeat(langs.indices.to_numpy(), np.diff(found.rows)).astype(np.int64)
-    seed = hashed([v.encode() for v in langs.dictionary.to_pylist()], 1)[lang]
-    word = hashed(found.vocabulary.to_pylist())[codes]
-    piece = np.searchsorted(np.flatnonzero(_BREAK[data]), found.begin)
-    linked = np.zeros(n, bool)  # whether a phrase may go on to the next word
-    linked[:-1] = piece[1:] == piece[:-1]
-    linked[found.rows[1:-1][found.rows[1:-1] > 0] - 1] = False
-    at, total, since = np.arange(n), seed.copy(), np.zeros(n, np.int64)
-    known = np.full(n + 1, _NEVER, np.int64)  # the step after which a phrase that starts here counts as frequent
-    for words in range(1, LONGEST + 1):
-        if words > 1:
-            # ``known`` still tells of the phrases one word shorter.
-            since = np.maximum(known[at], known[at + 1])
-            more = linked[at + words - 2] & (since < _NEVER)
-            at, since = at[more], since[more] + 1
-        total[at] += word[at + words - 1] * _FACTORS[words - 1]
-        full = mixed(total[at])
+    return order[first], np.diff(np.append(first, len(at)))
+
+
+def _phrases(lang: str, codes: bytes, linked: bytes, vocabulary: bytes, reached: np.ndarray, step: int, shards: int):
+    """The phrases of one encoded row that are counted in this step, with their counts."""
+    codes = np.frombuffer(codes, np.int32)
+    n = len(codes)
+    linked = np.unpackbits(np.frombuffer(linked, np.uint8), count=n).view(bool)
+    names = pc.split_pattern(pa.array([vocabulary.decode()], pa.large_string()), " ").flatten()
+    word, _ = word_hashes(names)
+    with np.errstate(over="ignore"):
+        seed = hashed([lang.encode()], 1)[0]
+        full = mixed(seed + word * _FACTORS[0])
+
+    def rows(first: np.ndarray, words: int, since, slot: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        taken = names.take(pa.array(codes[(first[:, None] + np.arange(words)).ravel()]))
+        places = pa.array(np.arange(len(first) + 1) * words)
+        phrase = pc.binary_join(pa.LargeListArray.from_arrays(places, taken), pa.scalar(" ", pa.large_string()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(first)), phrase.cast(pa.string()), pa.array(np.full(len(first), words, np.int32)),
+             pa.array(np.broadcast_to(since, len(first)).astype(np.int32)), pa.array(slot), pa.array(count)],
+            [c.split()[0] for c in _COUNTS.split(", ")])
+
+    slot = (full & np.uint64(len(reached) - 1)).astype(np.int64)
+    if step < shards:
+        _, first, count = np.unique(codes, return_index=True, return_counts=True)
+        yield rows(first, 1, 0, slot[codes[first]], count)
+        yield rows(np.zeros(1, np.int64), 0, 0, np.zeros(1, np.int64), np.array([n]))  # the number of all words
+    known = np.full(n + 1, _NEVER, np.int16)  # after which step the phrase that starts here counts as frequent
+    known[:-1] = reached[slot][codes]
+    at = np.flatnonzero(known[:-1] < _NEVER)
+    total = seed + (word * _FACTORS[0])[codes[at]]
+    for words in range(2, LONGEST + 1):
+        since = np.maximum(known[at], known[at + 1])  # of the two phrases one word shorter
+        more = linked[np.minimum(at + words - 2, n - 1)] & (since < _NEVER)
+        at, since, total = at[more], since[more] + 1, total[more]
+        total = total + word[codes[at + words - 1]] * _FACTORS[words - 1]
+        full = mixed(total)
         slot = (full & np.uint64(len(reached) - 1)).astype(np.int64)
-        if words == 1 and step < shards:  # the number of all words, as that of a phrase without any
-            each = np.bincount(lang, minlength=len(langs.dictionary))
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary, pa.array([""] * len(each)), *(pa.array(np.zeros(len(each), t)) for t in (np.int32, np.int32, np.int64)),
-                 pa.array(each)], [c.split()[0] for c in _COUNTS.split(", ")])
-        counted = step < since + shards
-        first, count = _grouped(lang, codes, at[counted], words, full[counted])
-        if len(first):
-            place = np.searchsorted(at, first)
-            taken = found.vocabulary.take(pa.array(codes[(first[:, None] + np.arange(words)).ravel()]))
-            phrase = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(np.arange(len(first) + 1) * words), taken), pa.scalar(b" ", pa.large_binary()))
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang[first])), phrase.cast(pa.large_string()).cast(pa.string()),
-                 pa.array(np.full(len(first), words, np.int32)), pa.array(since[place].astype(np.int32)), pa.array(slot[place]), pa.array(count)],
-                [c.split()[0] for c in _COUNTS.split(", ")])
+        counted = np.flatnonzero(step < since + shards)
+        if len(counted):
+            first, count = _grouped(codes, at[counted], words, full[counted])
+            first = counted[first]
+            yield rows(at[first], words, since[first], slot[first], count)
         known[:] = _NEVER
         # Never before the phrases it is made of: only from then on could it be seen.
         known[at] = np.maximum(reached[slot], since - 1)
-        at = at[(at + words < n) & (known[at] < _NEVER)]
+        frequent = known[at] < _NEVER
+        at, total = at[frequent], total[frequent]
 
 
 def frequent_phrases(spark: SparkSession, docs: DataFrame, threshold: int = 30, shards: int = 4, slots: int = 1 << 25) -> DataFrame:
@@ -114,11 +137,18 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, threshold: int = 30,
     ``shards`` is the number of parts scanned in turn (at most 60); ``slots``, a
     power of two, is the size in bytes of the table that each scan gets.
     """
+    def encode(batches):
+        place = TaskContext.get().partitionId()
+        for batch in batches:
+            for part in chunks(batch, size=_CHUNK_BYTES):
+                for row in _encoded(part):
+                    yield pa.RecordBatch.from_pylist([dict(zip(_WORDS, (*row, place % shards)))], _ENCODED)
+                    place += 1
+
     folder = work_dir(spark, "phrases")
-    (docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"),
-                 F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard"))
-     .where("text <> ''").write.partitionBy("shard").parquet(f"{folder}/shards"))
-    corpus = spark.read.schema("text string, lang string, shard int").parquet(f"{folder}/shards")
+    (docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")).where("text <> ''")
+     .mapInArrow(encode, f"{_ROW}, shard int").write.partitionBy("shard").parquet(f"{folder}/shards"))
+    corpus = spark.read.schema(f"{_ROW}, shard int").parquet(f"{folder}/shards")
     counts_schema = f"{_COUNTS}, complete boolean"
     reached = np.full(slots, _NEVER, np.uint8)
     step, latest = 0, 0
@@ -127,10 +157,10 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, threshold: int = 30,
 
         def scan(batches, step=step, table=table):
             for batch in batches:
-                for part in chunks(batch, size=_CHUNK_BYTES):
-                    yield from _phrases(part, table.value, step, shards)
+                for row in zip(*(batch.column(c) for c in _WORDS[:4])):
+                    yield from _phrases(*(v.as_py() for v in row), table.value, step, shards)
 
-        counts = corpus.where(F.col("shard") == step % shards).select("text", "lang").mapInArrow(scan, _COUNTS)
+        counts = corpus.where(F.col("shard") == step % shards).select(*_WORDS[:4]).mapInArrow(scan, _COUNTS)
         if step:
             before = spark.read.schema(counts_schema).parquet(f"{folder}/{step - 1}").where("not complete").drop("complete")
             counts = counts.unionByName(before)
@@ -150,6 +180,7 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, threshold: int = 30,
             reached[part] = step
             latest = step if len(part) else latest
         table.destroy()
+        spark.sparkContext._jvm.System.gc()  # Spark deletes a step's shuffle files once nothing refers to them
         step += 1
     remove(spark, f"{folder}/shards")
     done = None
