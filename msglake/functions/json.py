@@ -49,9 +49,31 @@ def variant_kind(v: Column) -> Column:
             .otherwise("number"))
 
 
-def field_text(v: Column, name: str) -> Column:
-    """A top-level field of an object variant as text; JSON text for non-text values."""
-    return F.try_variant_get(v, f"$.{name}", "string")
+# A JSON string, or a number outside of one. Strict JSON has no bare control characters, so they can mark places.
+_STRING_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+_NUMBER_MARK = "\ue000"
+
+
+def numbers_as_text(text: Column) -> Column:
+    """``text``, which is strict JSON, with every number turned into a marked string of its own characters."""
+    marked = F.regexp_replace(text, F.lit(_STRING_OR_NUMBER), F.lit("$1\x01$2\x02"))
+    marked = F.replace(marked, F.lit("\x01\x02"), F.lit(""))  # behind a string
+    return F.replace(F.replace(marked, F.lit("\x01"), F.lit(f'"{_NUMBER_MARK}')), F.lit("\x02"), F.lit('"'))
+
+
+def field_text(v: Column, name: str, source: Column, path: str = "$") -> Column:
+    """A top-level field of an object variant as text; JSON text for non-text values.
+
+    A variant keeps the value of a number but not its digits (``1.50`` becomes
+    1.5, long numbers are rounded). So fractions, exponents, long integers and
+    nested values are read again from ``source``, the text that the object lies
+    in at ``path``, with all numbers as text. Only rows that have one pay for it.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+    own = F.try_variant_get(F.try_parse_json(numbers_as_text(source)), f"{path}.{name}", "string")
+    own = F.regexp_replace(own, f'"{_NUMBER_MARK}([^"]*)"|^{_NUMBER_MARK}', "$1")
+    return (F.when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT|OBJECT|ARRAY)"), own)
+            .otherwise(F.try_variant_get(v, f"$.{name}", "string")))
 
 
 def is_object_text(text: Column) -> Column:

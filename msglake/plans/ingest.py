@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import LakeConfig, configure_session, run_lake
 from msglake.operators import ingest as ing
-from msglake.sources.raw import parse_raw_lines, raw_rows, read_raw_lines, write_raw
+from msglake.sources.raw import parse_raw_lines, raw_rows, read_raw_lines, stored_payload, write_raw
 from msglake.sources.tables import read_table
 
 OUTCOME_COLUMNS = ("batch_id", "pos", "message_id", "error", "payload", "event_id", "ingestion_ts", "date")
@@ -190,7 +190,7 @@ def raw_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select(
         "date", F.try_variant_get(v, "$.event_id", "string").alias("event_id"),
         F.try_variant_get(v, "$.ingestion_ts", "string").alias("ingestion_ts"),
-        F.to_json(F.try_variant_get(v, "$.payload", "variant")).alias("payload"))
+        stored_payload(F.col("line")).alias("payload"))
 
 
 def envelope_wrap(spark: SparkSession, tables_dir: str) -> DataFrame:

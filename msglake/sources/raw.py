@@ -59,11 +59,11 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     shape = F.col("_pshape")
     p_obj = shape.startswith("OBJECT")
     payload = (F.when(pv.isNull() | (shape == "VOID"), F.lit(None))
-               .otherwise(F.struct(*[F.when(p_obj, field_text(pv, f)).alias(f) for f in PAYLOAD_FIELDS])))
+               .otherwise(F.struct(*[F.when(p_obj, field_text(pv, f, line, "$.payload")).alias(f) for f in PAYLOAD_FIELDS])))
     return s4.select(
         *others, line, "is_object",
-        F.when(F.col("is_object"), field_text(v, "event_id")).alias("event_id"),
-        F.when(F.col("is_object"), field_text(v, "ingestion_ts")).alias("ingestion_ts"),
+        F.when(F.col("is_object"), field_text(v, "event_id", line)).alias("event_id"),
+        F.when(F.col("is_object"), field_text(v, "ingestion_ts", line)).alias("ingestion_ts"),
         payload.alias("payload"),
         pv,
     )
@@ -90,6 +90,12 @@ def land_lines(lines: DataFrame, raw_path: str, line_col: str = "line", mode: st
      .write.mode(mode).partitionBy("date").options(**LINES).text(raw_path))
 
 
+def stored_payload(line: Column) -> Column:
+    """The payload's text in a line that ``write_raw`` wrote, character for character."""
+    text = r'(?:null|"(?:[^"\\]|\\.)*+")'
+    return F.regexp_extract(line, rf'^\{{"event_id":{text},"ingestion_ts":{text},"payload":(.*)\}}$', 1)
+
+
 def write_raw(stamped: DataFrame, raw_path: str, payload_col: str = "payload") -> None:
     """Appends stamped records as ``{event_id, ingestion_ts, payload}`` lines.
 
