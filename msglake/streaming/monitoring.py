@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from msglake.config import LakeConfig
-from msglake.operators import logs, monitor
+from msglake.operators import logs, monitor, notify
 from msglake.streaming.common import checkpoint_of, first_seen, start
 
 LATENESS = "10 minutes"
@@ -21,6 +21,15 @@ def alarm_stream(samples: DataFrame, rules: DataFrame, lake: LakeConfig, latenes
     return start(w, name, checkpoint_of(lake, name, checkpoint), trigger)
 
 
+def notification_stream(samples: DataFrame, rules: DataFrame, lake: LakeConfig, lateness: str = LATENESS,
+                        checkpoint: str | None = None, trigger: dict | None = None,
+                        name: str = "alarm-changes") -> StreamingQuery:
+    """Appends each start and end of an alarm to the notification table as it falls due (exactly once)."""
+    changes = notify.notifications(samples, rules, lateness)
+    w = changes.writeStream.format("parquet").outputMode("append").option("path", lake.path("notifications", name))
+    return start(w, name, checkpoint_of(lake, name, checkpoint), trigger)
+
+
 def health_stream(samples: DataFrame, lake: LakeConfig, lateness: str = LATENESS,
                   checkpoint: str | None = None, trigger: dict | None = None,
                   name: str = "ingest-health") -> StreamingQuery:
