@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from msglake.config import LakeConfig
 from msglake.operators import curate
 from msglake.schemas import CURATED, CURATED_DDL, PAYLOAD_FIELDS
-from msglake.sources.curated import scan_curated, select_curated
+from msglake.sources.curated import select_curated
 from msglake.sources.raw import parse_raw_lines, read_raw_lines
 
 _DAY = re.compile(r"^\d{8}$")
@@ -59,6 +59,25 @@ def create_tables(spark: SparkSession, lake: LakeConfig) -> None:
               f"USING parquet PARTITIONED BY (date) LOCATION {_sql_text(lake.curated_path)}")
 
 
+def day_folders(spark: SparkSession, path: str, days: list[str]) -> dict[str, str]:
+    """The folders of those of the given days that hold files. No other day is listed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = {}
+    for day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/date={day}")
+        store = folder.getFileSystem(conf)
+        if store.exists(folder) and store.listStatusIterator(folder).hasNext():
+            found[day] = f"{path}/date={day}"
+    return found
+
+
+def register_days(spark: SparkSession, table_fqn: str, days: list[str]) -> None:
+    """Tells the catalog of the given days, whose folders exist, and drops cached file lists."""
+    if days:
+        spark.sql(f"ALTER TABLE {table_fqn} ADD IF NOT EXISTS " + " ".join(f"PARTITION (date = {_sql_text(d)})" for d in days))
+    spark.catalog.refreshTable(table_fqn.replace("`", ""))
+
+
 def repair(spark: SparkSession, table_fqn: str) -> None:
     """Registers ``date=`` folders the catalog has not seen and drops cached file lists."""
     spark.catalog.recoverPartitions(table_fqn.replace("`", ""))
@@ -84,9 +103,7 @@ def listed_days(spark: SparkSession, table_fqn: str) -> list[str]:
 
 def raw_parsed(spark: SparkSession, lake: LakeConfig, days: list[str] | None = None) -> DataFrame:
     """Raw lines of the given days (all when None), parsed and judged."""
-    lines = read_raw_lines(spark, lake.raw_path)
-    if days is not None:
-        lines = lines.where(F.col("date").isin(days))
+    lines = read_raw_lines(spark, lake.raw_path, days=None if days is None else day_folders(spark, lake.raw_path, days))
     return curate.with_line_quality(parse_raw_lines(lines))
 
 
@@ -120,7 +137,9 @@ class _Load:
                 self.close()
                 raise BadLinesError(f"bad raw line in date={sample[0].date}: {sample[0].line[:200]!r}")
         else:
-            bad.write.mode("append").parquet(lake.quarantine_path(f"raw-lines/{run_id}"))
+            # A day that is loaded again replaces its bad lines.
+            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+             .parquet(lake.quarantine_path(f"raw-lines/{run_id}")))
 
     def rows(self) -> DataFrame:
         """Curated rows of the good lines."""
@@ -153,9 +172,10 @@ def refresh_partition(spark: SparkSession, lake: LakeConfig, day: str, bad_lines
     spark.sql(f"INSERT OVERWRITE {lake.curated_fqn} PARTITION (date = {_sql_text(day)}) "
               f"SELECT event_id, ingestion_ts, id, mensagem, autor FROM {view}")
     spark.catalog.dropTempView(view)
+    loaded = load.rows().count()
     load.close()
-    repair(spark, lake.curated_fqn)
-    return scan_curated(spark, lake.curated_path).where(F.col("date") == day).count()
+    register_days(spark, lake.curated_fqn, [])
+    return loaded
 
 
 def purge_partition(spark: SparkSession, lake: LakeConfig, day: str) -> bool:
@@ -165,8 +185,8 @@ def purge_partition(spark: SparkSession, lake: LakeConfig, day: str) -> bool:
     behind. Returns whether the day existed.
     """
     day = check_day(day)
-    repair(spark, lake.curated_fqn)
-    if day not in listed_days(spark, lake.curated_fqn):
+    if not day_folders(spark, lake.curated_path, [day]):
+        spark.sql(f"ALTER TABLE {lake.curated_fqn} DROP IF EXISTS PARTITION (date = {_sql_text(day)})")
         return False
     empty = spark.createDataFrame([], CURATED).drop("date")
     view = f"_msglake_purge_{day}"
@@ -188,13 +208,10 @@ def overwrite_days(spark: SparkSession, lake: LakeConfig, rows: DataFrame, days:
     (select_curated(rows).hint("rebalance", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(lake.curated_path))
-    repair(spark, lake.curated_fqn)
-    loaded = set(listed_days(spark, lake.curated_fqn)) & set(days)
     written = {r.date for r in rows.select("date").distinct().collect()}
     for day in sorted(set(days) - written):
-        if day in loaded:
-            purge_partition(spark, lake, day)
-    repair(spark, lake.curated_fqn)
+        purge_partition(spark, lake, day)
+    register_days(spark, lake.curated_fqn, sorted(written))
 
 
 def refresh_all(spark: SparkSession, lake: LakeConfig, bad_lines: str = "fail",
@@ -219,12 +236,12 @@ def refresh_all(spark: SparkSession, lake: LakeConfig, bad_lines: str = "fail",
 
 def refresh_days(spark: SparkSession, lake: LakeConfig, days: list[str], bad_lines: str = "quarantine",
                  run_id: str = "refresh-days") -> DataFrame:
-    """Refreshes only the given days, each from all of its raw lines."""
+    """Refreshes only the given days, each from all of its raw lines. No other day is listed or registered."""
     days = [check_day(d) for d in days]
     create_tables(spark, lake)
-    repair(spark, lake.raw_fqn)
     if not days:
         return spark.createDataFrame([], "date string, row_count bigint, bad_lines bigint")
+    register_days(spark, lake.raw_fqn, list(day_folders(spark, lake.raw_path, days)))
     load = _Load(spark, lake, raw_parsed(spark, lake, days), bad_lines, run_id)
     summary = load.summary()
     overwrite_days(spark, lake, load.rows(), days)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import LakeConfig, configure_session, run_lake
 from msglake.operators import catalog, curate
+from msglake.schemas import CURATED
 from msglake.sources.curated import scan_curated, select_curated
 from msglake.sources.export import export_query
 from msglake.sources.raw import land_lines, parse_raw_lines, raw_rows, read_raw_lines
@@ -131,8 +132,7 @@ def refresh_touched(spark: SparkSession, lake: LakeConfig, listing: DataFrame, s
     run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     days = [r.date for r in curate.touched_days(listing, since).select("date").collect()]
     summary = catalog.refresh_days(spark, lake, sorted(days), bad_lines="quarantine", run_id="refresh-touched")
-    (spark.createDataFrame([(run_at, len(days))], "run_at timestamp, days int")
-     .write.mode("append").parquet(lake.state_path("refresh-runs")))
+    record_refresh(spark, lake, run_at, len(days))
     return summary
 
 
@@ -147,6 +147,50 @@ def last_refresh_time(spark: SparkSession, lake: LakeConfig):
     return runs.agg(F.max("run_at").alias("t")).first().t
 
 
+def raw_listing(spark: SparkSession, lake: LakeConfig) -> DataFrame:
+    """The raw layer's files with their day and the time they were written, from the listing alone."""
+    files = spark.read.format("binaryFile").load(lake.raw_path)
+    return files.select(F.col("path").alias("object_key"), F.regexp_extract("path", r"/date=([^/]*)/[^/]*$", 1).alias("date"),
+                        F.col("modificationTime").alias("written_at"))
+
+
+def scheduled_refresh(spark: SparkSession, lake: LakeConfig, run_at: _dt.datetime | None = None,
+                      listing: DataFrame | None = None) -> DataFrame:
+    """One run of the loader on its schedule: refreshes the days that received files since the last successful run.
+
+    The first run refreshes every day of ``listing`` (object_key, date,
+    written_at; default: the raw layer's files). ``run_at``, by default now, is
+    taken before anything is listed and recorded as the next run's start only
+    after all days are written, so the files of a failed run are loaded by the
+    next. Returns per refreshed day run_at, since, date, and the curated day's
+    rows_before and rows_after. Only day keys and their counts reach the driver.
+    """
+    run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    since = last_refresh_time(spark, lake)
+    listing = raw_listing(spark, lake) if listing is None else listing
+    touched = listing.select("date") if since is None else curate.touched_days(listing, since)
+    days = sorted(r.date for r in touched.select("date").distinct().collect())
+
+    def rows() -> dict[str, int]:
+        folders = list(catalog.day_folders(spark, lake.curated_path, days).values())
+        if not folders:
+            return {}
+        stored = spark.read.schema(CURATED).option("basePath", lake.curated_path).parquet(*folders)
+        return {r.date: r["count"] for r in stored.groupBy("date").count().collect()}
+
+    before = rows()
+    catalog.refresh_days(spark, lake, days, bad_lines="quarantine", run_id="refresh-scheduled")
+    after = rows()
+    record_refresh(spark, lake, run_at, len(days))
+    return spark.createDataFrame([(run_at, since, d, before.get(d, 0), after.get(d, 0)) for d in days],
+                                 "run_at timestamp, since timestamp, date string, rows_before bigint, rows_after bigint")
+
+
+def record_refresh(spark: SparkSession, lake: LakeConfig, run_at: _dt.datetime, days: int) -> None:
+    """Notes a successful incremental run in the lake's run log."""
+    spark.createDataFrame([(run_at, days)], "run_at timestamp, days int").write.mode("append").parquet(lake.state_path("refresh-runs"))
+
+
 def curated_refresh_touched(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
     """The curated table after refreshing only the days touched since ``since``."""
     lake = build_lake(spark, tables_dir, "refresh-touched")

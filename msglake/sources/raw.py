@@ -22,9 +22,19 @@ _FIRST = r"^[ \t\r\n]*(.)"
 LINES = {"lineSep": "\n"}
 
 
-def read_raw_lines(spark: SparkSession, raw_path: str, with_file: bool = False) -> DataFrame:
-    """Lines of the raw layer: ``line``, ``date`` (and ``object_key``, ``written_at``)."""
-    df = spark.read.schema(RAW_LINES).options(**LINES).text(raw_path)
+def read_raw_lines(spark: SparkSession, raw_path: str, with_file: bool = False, days: dict[str, str] | None = None) -> DataFrame:
+    """Lines of the raw layer: ``line``, ``date`` (and ``object_key``, ``written_at``).
+
+    ``days``, the folders of some days, keeps the others from being listed.
+    """
+    reader = spark.read.schema(RAW_LINES).options(**LINES)
+    if days is None:
+        df = reader.text(raw_path)
+    elif days:
+        df = reader.option("basePath", raw_path).text(list(days.values()))
+    else:
+        df = spark.createDataFrame([], RAW_LINES)
+        with_file = False
     cols = [F.col("value").alias("line"), F.col("date")]
     if with_file:
         cols += [F.col("_metadata.file_path").alias("object_key"),

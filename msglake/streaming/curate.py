@@ -41,6 +41,6 @@ def curate_stream(spark: SparkSession, lake: LakeConfig, new_lines: DataFrame |
     def run(df: DataFrame, epoch_id: int) -> None:
         days = sorted(r.date for r in df.select("date").where(F.col("date").isNotNull()).distinct().collect())
         if days:
-            catalog.refresh_days(df.sparkSession, lake, days, bad_lines=bad_lines, run_id=f"{name}-{epoch_id:010d}")
+            catalog.refresh_days(df.sparkSession, lake, days, bad_lines=bad_lines, run_id=name)
 
     return start(src.select("date").writeStream.foreachBatch(run), name, ckpt, trigger or CURATE_EVERY)

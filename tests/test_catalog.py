@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import run_lake
 from msglake.operators import catalog
+from msglake.plans.lake import last_refresh_time, scheduled_refresh
 from msglake.schemas import CURATED
 from msglake.sources.curated import scan_curated
 from msglake.sources.raw import land_lines
@@ -90,3 +91,43 @@ def test_purge_missing_day_is_not_an_error(spark):
     assert "20260509" not in catalog.listed_days(spark, lake.curated_fqn)
     with pytest.raises(ValueError):
         catalog.purge_partition(spark, lake, "2026-05-09")
+
+
+def test_scheduled_runs_load_what_a_failed_run_left(spark, monkeypatch):
+    lake = _lake(spark, "t-scheduled", raw_days=("20260510", "20260511"), bad_day="20260511")
+
+    def listing(*files):
+        return spark.createDataFrame([(f"{d}/{i}", d, dt.datetime(2026, 5, t)) for i, (d, t) in enumerate(files)],
+                                     "object_key string, date string, written_at timestamp")
+
+    seen = [("20260510", 10), ("20260511", 11)]
+    first = scheduled_refresh(spark, lake, dt.datetime(2026, 5, 12), listing(*seen)).collect()
+    assert [(r.since, r.date, r.rows_before, r.rows_after) for r in first] == [(None, "20260510", 1, 3), (None, "20260511", 0, 3)]
+
+    # A late file lands in an old day, and the run that should load it fails.
+    land_lines(spark.createDataFrame([(_line(7, "20260510"), "20260510")], "line string, date string"), lake.raw_path)
+    seen.append(("20260510", 13))
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "overwrite_days", lambda *a: (_ for _ in ()).throw(OSError("made up: the store is full")))
+        with pytest.raises(OSError):
+            scheduled_refresh(spark, lake, dt.datetime(2026, 5, 14), listing(*seen))
+    assert last_refresh_time(spark, lake) == dt.datetime(2026, 5, 12)
+
+    again = scheduled_refresh(spark, lake, dt.datetime(2026, 5, 15), listing(*seen)).collect()
+    assert [(r.since, r.date, r.rows_before, r.rows_after) for r in again] == [(dt.datetime(2026, 5, 12), "20260510", 3, 4)]
+    assert scheduled_refresh(spark, lake, dt.datetime(2026, 5, 16), listing(*seen)).count() == 0
+    assert last_refresh_time(spark, lake) == dt.datetime(2026, 5, 16)
+    assert _by_day(spark, lake)["20260512"] == ["old-20260512"]
+
+
+def test_loading_a_day_again_replaces_its_bad_lines(spark):
+    lake = _lake(spark, "t-bad-again", bad_day="20260511")
+    for _ in range(2):
+        catalog.refresh_days(spark, lake, ["20260510", "20260511"])
+    assert spark.read.parquet(lake.quarantine_path("raw-lines/refresh-days")).count() == 1
+
+
+def test_a_refresh_lists_only_its_day(spark):
+    lake = _lake(spark, "t-one-folder")
+    parsed = catalog.raw_parsed(spark, lake, ["20260511", "20260601"])
+    assert {f.rsplit("/", 2)[1] for f in parsed.inputFiles()} == {"date=20260511"}
