@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglake.config import LakeConfig, configure_session, run_lake
-from msglake.operators import logs, monitor
+from msglake.operators import backtest, incidents, logs, monitor
 from msglake.operators.delivery import LOG_RETENTION_S, expire
 from msglake.sources.tables import read_table
 
@@ -86,6 +86,24 @@ def alarm_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation_run(spark, samples, rules, run_lake(spark, "alarms"))
 
 
+def alarm_settings_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each alarm of the rules table would have fired under changed settings."""
+    return backtest.backtest(spark, _samples(spark, tables_dir), read_table(spark, tables_dir, "alarm_rules"))
+
+
+def alarm_incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time an alarm of the rules table was active, with its peak and the errors logged meanwhile."""
+    rules = read_table(spark, tables_dir, "alarm_rules")
+    states = monitor.evaluate_rules(spark, _samples(spark, tables_dir), rules)
+    log_rows = read_table(spark, tables_dir, "ingest_log_events")
+    report = None
+    for (period,) in rules.select("period_s").distinct().orderBy("period_s").collect():  # usually one
+        own = rules.where(F.col("period_s") == period).select(F.col("alarm_name").alias("alarm"))
+        part = incidents.incident_report(states.join(own, "alarm", "left_semi"), log_rows, period)
+        report = part if report is None else report.unionByName(part)
+    return incidents.incident_report(states, log_rows, monitor.PERIOD_S) if report is None else report
+
+
 def ingest_health_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invocations, errors, throttles and p95 duration of the ingest function per period."""
     return monitor.ingest_health(_samples(spark, tables_dir))
