@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from msglake.config import LakeConfig
 from msglake.operators import curate
-from msglake.schemas import CURATED, CURATED_DDL, PAYLOAD_FIELDS
-from msglake.sources.curated import select_curated
+from msglake.schemas import CURATED_DDL
 from msglake.sources.raw import parse_raw_lines, read_raw_lines
 
 _DAY = re.compile(r"^\d{8}$")
+_FIELD = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_OWN = ("event_id", "ingestion_ts", "date")  # columns that don't come from the payload
 
 
 class BadLinesError(RuntimeError):
@@ -59,6 +60,29 @@ def create_tables(spark: SparkSession, lake: LakeConfig) -> None:
               f"USING parquet PARTITIONED BY (date) LOCATION {_sql_text(lake.curated_path)}")
 
 
+def payload_fields(spark: SparkSession, lake: LakeConfig) -> tuple[str, ...]:
+    """The payload fields that the curated table declares, which every load lifts."""
+    return tuple(c for c in spark.table(lake.curated_fqn).columns if c not in _OWN)
+
+
+def add_field(spark: SparkSession, lake: LakeConfig, name: str, bad_lines: str = "quarantine") -> bool:
+    """Declares one more payload field in both existing tables and fills it for all days that raw holds.
+
+    Files of older days stay as they are and read as null; later loads lift the
+    field like the others. Returns False, changing nothing, if the field is there.
+    """
+    if not _FIELD.match(name) or name in _OWN:
+        raise ValueError(f"not a name for a payload field: {name!r}")
+    fields = payload_fields(spark, lake)
+    if name in fields:
+        return False
+    spark.sql(f"ALTER TABLE {lake.curated_fqn} ADD COLUMNS (`{name}` STRING)")
+    # The raw table holds whole lines, so its fields are declared as a property.
+    spark.sql(f"ALTER TABLE {lake.raw_fqn} SET TBLPROPERTIES ('payload.fields' = '{','.join((*fields, name))}')")
+    refresh_all(spark, lake, bad_lines=bad_lines, run_id=f"field-{name}")
+    return True
+
+
 def day_folders(spark: SparkSession, path: str, days: list[str]) -> dict[str, str]:
     """The folders of those of the given days that hold files. No other day is listed."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -104,7 +128,7 @@ def listed_days(spark: SparkSession, table_fqn: str) -> list[str]:
 def raw_parsed(spark: SparkSession, lake: LakeConfig, days: list[str] | None = None) -> DataFrame:
     """Raw lines of the given days (all when None), parsed and judged."""
     lines = read_raw_lines(spark, lake.raw_path, days=None if days is None else day_folders(spark, lake.raw_path, days))
-    return curate.with_line_quality(parse_raw_lines(lines))
+    return curate.with_line_quality(parse_raw_lines(lines, fields=payload_fields(spark, lake)))
 
 
 class _Load:
@@ -121,13 +145,14 @@ class _Load:
         if bad_lines not in ("fail", "quarantine"):
             raise ValueError("bad_lines must be 'fail' or 'quarantine'")
         self.spark = spark
+        self.fields = payload_fields(spark, lake)
         self.path = lake.state_path(f"loads/{run_id}-{uuid.uuid4().hex[:12]}")
         good = F.col("good")
         (parsed.select(
             "date", good.alias("good"), F.when(~good, F.col("line")).alias("line"),
             *[F.when(good, c).alias(n) for n, c in (
                 ("event_id", F.col("event_id")), ("ingestion_ts", F.col("ts")),
-                *[(f, F.col("payload")[f]) for f in PAYLOAD_FIELDS])])
+                *[(f, F.col("payload")[f]) for f in self.fields])])
          .write.parquet(self.path))
         self.staged = spark.read.parquet(self.path)
         bad = self.staged.where(~F.col("good")).select("date", "line")
@@ -143,7 +168,7 @@ class _Load:
 
     def rows(self) -> DataFrame:
         """Curated rows of the good lines."""
-        return select_curated(self.staged.where(F.col("good")))
+        return self.staged.where(F.col("good")).select("event_id", "ingestion_ts", *self.fields, "date")
 
     def summary(self) -> DataFrame:
         """Per day: good lines loaded and bad lines set aside (one row per day, kept on the driver)."""
@@ -169,8 +194,7 @@ def refresh_partition(spark: SparkSession, lake: LakeConfig, day: str, bad_lines
     load = _Load(spark, lake, raw_parsed(spark, lake, [day]), bad_lines, run_id)
     view = f"_msglake_refresh_{abs(hash((lake.root, day))) % 10**9}"
     load.rows().drop("date").createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE {lake.curated_fqn} PARTITION (date = {_sql_text(day)}) "
-              f"SELECT event_id, ingestion_ts, id, mensagem, autor FROM {view}")
+    spark.sql(f"INSERT OVERWRITE {lake.curated_fqn} PARTITION (date = {_sql_text(day)}) SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
     loaded = load.rows().count()
     load.close()
@@ -188,11 +212,10 @@ def purge_partition(spark: SparkSession, lake: LakeConfig, day: str) -> bool:
     if not day_folders(spark, lake.curated_path, [day]):
         spark.sql(f"ALTER TABLE {lake.curated_fqn} DROP IF EXISTS PARTITION (date = {_sql_text(day)})")
         return False
-    empty = spark.createDataFrame([], CURATED).drop("date")
+    empty = spark.createDataFrame([], spark.table(lake.curated_fqn).drop("date").schema)
     view = f"_msglake_purge_{day}"
     empty.createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE {lake.curated_fqn} PARTITION (date = {_sql_text(day)}) "
-              f"SELECT event_id, ingestion_ts, id, mensagem, autor FROM {view}")
+    spark.sql(f"INSERT OVERWRITE {lake.curated_fqn} PARTITION (date = {_sql_text(day)}) SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
     spark.sql(f"ALTER TABLE {lake.curated_fqn} DROP IF EXISTS PARTITION (date = {_sql_text(day)})")
     spark.catalog.refreshTable(lake.curated_fqn.replace("`", ""))
@@ -205,7 +228,7 @@ def overwrite_days(spark: SparkSession, lake: LakeConfig, rows: DataFrame, days:
     One distributed write replaces every day at once (dynamic partition
     overwrite); days with no row left are then cleared by name.
     """
-    (select_curated(rows).hint("rebalance", "date")
+    (rows.hint("rebalance", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(lake.curated_path))
     written = {r.date for r in rows.select("date").distinct().collect()}

@@ -115,6 +115,15 @@ def curated_refresh_all(spark: SparkSession, tables_dir: str, bad_lines: str = "
     return curated_table(spark, lake)
 
 
+def curated_field_add(spark: SparkSession, tables_dir: str, field: str = "canal") -> DataFrame:
+    """The curated table after a whole load, then with one more payload field, filled for all days raw holds."""
+    lake = build_lake(spark, tables_dir, "field-add")
+    catalog.refresh_all(spark, lake, bad_lines="quarantine")
+    catalog.add_field(spark, lake, field)
+    table = spark.table(lake.curated_fqn)
+    return table.select(*[c for c in table.columns if c != "date"], "date")
+
+
 def curated_append_load(spark: SparkSession, tables_dir: str, bad_lines: str = "quarantine") -> DataFrame:
     """The curated table after appending every flattened raw row once."""
     lake = build_lake(spark, tables_dir, "append-load")

@@ -42,12 +42,12 @@ def read_raw_lines(spark: SparkSession, raw_path: str, with_file: bool = False,
     return df.select(*cols)
 
 
-def parse_raw_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_raw_lines(lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] = tuple(PAYLOAD_FIELDS)) -> DataFrame:
     """Reads each line through the fixed raw schema.
 
     Adds ``is_object`` (the line is exactly one JSON object), ``event_id``,
     ``ingestion_ts`` (text, unchanged), ``payload`` (struct of the declared
-    fields) and ``payload_v`` (the payload as a variant). Keys are
+    ``fields``) and ``payload_v`` (the payload as a variant). Keys are
     case-sensitive and extra keys are ignored; a non-text value reads as its
     JSON text. A line that is not one JSON object gives null fields. The
     payload struct is null when the key is absent or JSON null, and a struct
@@ -69,7 +69,7 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     shape = F.col("_pshape")
     p_obj = shape.startswith("OBJECT")
     payload = (F.when(pv.isNull() | (shape == "VOID"), F.lit(None))
-               .otherwise(F.struct(*[F.when(p_obj, field_text(pv, f, line, "$.payload")).alias(f) for f in PAYLOAD_FIELDS])))
+               .otherwise(F.struct(*[F.when(p_obj, field_text(pv, f, line, "$.payload")).alias(f) for f in fields])))
     return s4.select(
         *others, line, "is_object",
         F.when(F.col("is_object"), field_text(v, "event_id", line)).alias("event_id"),

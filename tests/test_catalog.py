@@ -131,3 +131,27 @@ def test_a_refresh_lists_only_its_day(spark):
     lake = _lake(spark, "t-one-folder")
     parsed = catalog.raw_parsed(spark, lake, ["20260511", "20260601"])
     assert {f.rsplit("/", 2)[1] for f in parsed.inputFiles()} == {"date=20260511"}
+
+
+def test_an_added_field_is_filled_for_all_raw_days_and_by_later_loads(spark):
+    lake = _lake(spark, "t-field")
+    extra = '{"event_id": "n", "ingestion_ts": null, "payload": {"id": "p", "canal": 1.50}}'
+    land_lines(spark.createDataFrame([(extra, "20260511")], "line string, date string"), lake.raw_path)
+    catalog.refresh_all(spark, lake)
+    before = sorted(map(tuple, spark.table(lake.curated_fqn).collect()), key=str)
+    assert catalog.add_field(spark, lake, "canal") is True
+    assert catalog.add_field(spark, lake, "canal") is False
+
+    def table():
+        return spark.table(lake.curated_fqn)
+
+    assert sorted(map(tuple, table().drop("canal").collect()), key=str) == before
+    assert [(r.event_id, r.canal) for r in table().where("canal is not null").collect()] == [("n", "1.50")]
+    assert "20260509" in {r.date for r in table().collect()}  # only the older load has this day
+    late = extra.replace('"n"', '"m"').replace("1.50", '"web"')
+    land_lines(spark.createDataFrame([(late, "20260512")], "line string, date string"), lake.raw_path)
+    catalog.refresh_partition(spark, lake, "20260512")
+    assert {(r.event_id, r.canal) for r in table().where("canal is not null").collect()} == {("n", "1.50"), ("m", "web")}
+    assert catalog.purge_partition(spark, lake, "20260512") is True
+    with pytest.raises(ValueError):
+        catalog.add_field(spark, lake, "date")
