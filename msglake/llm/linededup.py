@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglake.config import work_dir
-from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, rare_first, token_counts
+from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, token_rarity
 from msglake.llm.words import chunks, distinct_by_row, mixed, word_hashes
 
 _LINE = ["doc_id", "line"]
@@ -31,7 +31,7 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(_lines(part)[0])
 
 
-def _prefix_rows(docs: DataFrame, classes: np.ndarray, num: int, den: int) -> DataFrame:
+def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int) -> DataFrame:
     """Prefix tokens of the lines' word sets, and one token more per line for its whole set.
 
     The latter has a negative ``pos``, which holds a second hash of the set.
@@ -44,7 +44,7 @@ def _prefix_rows(docs: DataFrame, classes: np.ndarray, num: int, den: int) -> Da
         for batch in batches:
             for part in chunks(batch):
                 lines, row, number = _lines(part)
-                keys, starts = ranked(*word_hashes(lines), classes)
+                keys, starts = ranked(*word_hashes(lines), rarity)
                 size = np.diff(starts)
                 own = np.flatnonzero(size)
                 if not len(own):
@@ -125,8 +125,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    classes = rare_first(token_counts(docs, _tokens))
-    shared = saved(grouped(_prefix_rows(docs, classes, num, den), _LINE, ["size", "pos", "bits"]), "shared")
+    rarity = token_rarity(docs, _tokens)
+    shared = saved(grouped(_prefix_rows(docs, rarity, num, den), _LINE, ["size", "pos", "bits"]), "shared")
     copies = saved(shared.where("pos < 0 and pos = first_pos and size = first_size")
                    .select(*_LINE, F.col("first_doc_id").alias("to_doc_id"), F.col("first_line").alias("to_line")), "copies")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import work_dir
 from msglake.llm.components import component_ids
-from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, rare_first, token_counts
+from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, token_rarity
 from msglake.llm.words import chunks, distinct_by_row, mixed, windows, word_hashes
 
 
@@ -43,11 +43,11 @@ def _described(docs: DataFrame, tokens) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, sig_a long, sig_b long")
 
 
-def _prefix_rows(docs: DataFrame, tokens, classes: np.ndarray, num: int, den: int) -> DataFrame:
+def _prefix_rows(docs: DataFrame, tokens, rarity: np.ndarray, num: int, den: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for part in chunks(batch):
-                keys, starts = ranked(*tokens(part), classes)
+                keys, starts = ranked(*tokens(part), rarity)
                 size = np.diff(starts)
                 item, position = prefixes(size, num, den)
                 yield pa.RecordBatch.from_arrays(
@@ -107,8 +107,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, width: int = 5, num: in
     copies = saved(described.where("n_shingles > 0").join(copies, ["sig_a", "sig_b"])
                    .select("a", F.col("doc_id").alias("b")), "copies")
 
-    classes = rare_first(token_counts(docs, tokens))
-    shared = saved(grouped(_prefix_rows(docs, tokens, classes, num, den), ["doc_id"], ["size", "pos"]), "shared")
+    rarity = token_rarity(docs, tokens)
+    shared = saved(grouped(_prefix_rows(docs, tokens, rarity, num, den), ["doc_id"], ["size", "pos"]), "shared")
     stars = (shared.where(possible("size", "pos", "first_size", "first_pos", num, den))
              .select(F.col("first_doc_id").alias("a"), F.col("doc_id").alias("b")).where("a <> b").distinct())
 

@@ -8,6 +8,7 @@ token small. Tokens are 64-bit hashes; equality of two sets is that of their has
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -17,37 +18,55 @@ from pyspark.sql import functions as F
 
 from msglake.llm.words import chunks, distinct_by_row
 
-_BUCKETS = 1 << 18
+_BUCKETS = 1 << 24
+_BLOCK = 1 << 16
+_SHIFT = np.uint64(40)  # leaves a hash's bucket
 
 # Tokens of a chunk of rows, and where those of each item begin.
 Tokens = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def token_counts(docs: DataFrame, tokens: Tokens) -> np.ndarray:
-    """How often the tokens of each of 2^18 hash buckets occur in all of ``docs``; a fixed size for any corpus."""
+def token_rarity(docs: DataFrame, tokens: Tokens) -> np.ndarray:
+    """How common the tokens of each of 2^24 hash buckets are in all of ``docs``, one byte each; a fixed size for any corpus.
+
+    A task counts in an array of its own and hands it on in compressed blocks,
+    so what is shuffled doesn't depend on how many tokens there are.
+    """
 
     def count(batches):
-        total = np.zeros(_BUCKETS, np.int64)
+        total = np.zeros(_BUCKETS, np.int32)
         for batch in batches:
             for part in chunks(batch):
-                total += np.bincount(tokens(part)[0] >> np.uint64(46), minlength=_BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["bucket", "n"])
+                np.add.at(total, (tokens(part)[0] >> _SHIFT).astype(np.int64), 1)
+        blocks = [k for k in range(_BUCKETS // _BLOCK) if total[k * _BLOCK:(k + 1) * _BLOCK].any()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(blocks, pa.int32()), pa.array([zlib.compress(total[k * _BLOCK:(k + 1) * _BLOCK].tobytes(), 1) for k in blocks], pa.binary())],
+            ["block", "counts"])
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                own = totals.setdefault(block, np.zeros(_BLOCK, np.int64))
+                own += np.frombuffer(zlib.decompress(counts.as_py()), np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([_rarity(t).tobytes() for t in totals.values()], pa.binary())],
+                                         ["block", "rarity"])
 
-    found = docs.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(_BUCKETS, np.int64)
-    counts[found["bucket"]] = found["n"]
-    return counts
+    found = docs.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, rarity binary").toArrow()
+    rarity = np.zeros(_BUCKETS, np.uint8)
+    for block, part in zip(found.column("block").to_pylist(), found.column("rarity").to_pylist()):
+        rarity[block * _BLOCK:(block + 1) * _BLOCK] = np.frombuffer(part, np.uint8)
+    return rarity
 
 
-def rare_first(counts: np.ndarray) -> np.ndarray:
-    """Per bucket, the highest byte of its tokens' sort keys: grows with the logarithm of their count."""
-    return (np.minimum(np.log2(counts + 1.0) * 5, 255)).astype(np.uint64) << np.uint64(56)
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """The highest byte of a token's sort key: grows with the logarithm of its bucket's count."""
+    return np.minimum(np.log2(counts + 1.0) * 5, 255).astype(np.uint8)
 
 
-def ranked(tokens: np.ndarray, starts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ranked(tokens: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of every item as sort keys, rare ones first, and where each item's begin."""
-    return distinct_by_row(classes[tokens >> np.uint64(46)] | (tokens >> np.uint64(8)), starts)
+    return distinct_by_row((rarity[tokens >> _SHIFT].astype(np.uint64) << np.uint64(56)) | (tokens >> np.uint64(8)), starts)
 
 
 def prefixes(size: np.ndarray, num: int, den: int) -> tuple[np.ndarray, np.ndarray]:
