@@ -9,6 +9,7 @@ repeated words whose ids are then looked up.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -45,8 +46,8 @@ def _load(definition: str):
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their spelling within a document is ordinary text
-    return tokenizer, {}
+    added = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, {}, re.compile(b"|".join(map(re.escape, added)) or b"(?!)").finditer
 
 
 def id_type(definition: str) -> np.dtype:
@@ -60,10 +61,12 @@ def encode(texts: pa.Array, definition: str, end_id: int | None = None) -> Ids:
     ``definition`` is the text of a tokenizers JSON file with a byte-level split,
     read once where the job is declared, so that executors need no file.
     """
-    tokenizer, known = _load(definition)
+    tokenizer, known, added = _load(definition)
     dtype = id_type(definition)
     data, rows = text_bytes(texts)
-    at = _cuts(data, rows)
+    # A token that was added to the vocabulary is found before the text is split, and may take white space with it.
+    whole = np.searchsorted(rows, [m.start() for m in added(data)], side="right") - 1
+    at = _cuts(data, rows, np.unique(whole))
     codes, pieces = distinct_pieces(data, at)
     if len(known) > _REMEMBERED:
         known.clear()
@@ -93,8 +96,8 @@ def encode(texts: pa.Array, definition: str, end_id: int | None = None) -> Ids:
     return Ids(offsets[edges] // dtype.itemsize, ids)
 
 
-def _cuts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Ascending byte positions where the text may be cut without changing its ids."""
+def _cuts(data: np.ndarray, rows: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Ascending byte positions where the text may be cut without changing its ids; the rows ``whole`` are not cut."""
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
         before = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & _SOLID[data[1:]]
@@ -103,5 +106,7 @@ def _cuts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
         cut[:-2] |= before  # before the last white space of a run
         cut[1:-1] |= before & (data[:-1] == 0x0A)  # a new line stands alone, a space joins what follows
         cut[1:-1] |= _LETTER[data[:-1]] & ((data[1:] == 0x2E) | (data[1:] == 0x2C))
+    for row in whole:
+        cut[rows[row]:rows[row + 1]] = False
     cut[rows] = True  # also the end, which is dropped
     return np.flatnonzero(cut[:-1])

@@ -19,7 +19,7 @@ RND = random.Random(5)
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(RND.choices(WORDS, k=6000))
 BASE = RND.choices(WORDS, k=60)
-TEXTS = [None, "", " \n\n", "one", "ONE", "a b", "don't  stop\n\n now.\u00a0x <|endoftext|>", LONG, " ".join(BASE), " ".join(BASE[:-1]),
+TEXTS = [None, "", " \n\n", "one", "ONE", "a b", "don't  stop\n\n now.\u00a0x <|endoftext|>", "a  <|endoftext|>  b, c\nd", "<|endoftext|>" * 3, LONG, " ".join(BASE), " ".join(BASE[:-1]),
          " ".join(BASE[1:]), " ".join(BASE).upper(), "\n".join([" ".join(BASE[:20]), "other words here", " ".join(BASE[:19])])]
 
 
@@ -33,7 +33,6 @@ def docs(spark):
 def encoded():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in TEXTS]
 
 
