@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import work_dir
 from msglake.llm.components import component_ids
-from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, token_rarity
+from msglake.llm.prefixjoin import grouped, id_slot, marked_ids, overlap_reaches, possible, prefixes, ranked, token_rarity
 from msglake.llm.words import chunks, distinct_by_row, mixed, windows, word_hashes
 
 
@@ -61,9 +61,12 @@ def _prefix_rows(docs: DataFrame, tokens, rarity: np.ndarray, num: int, den: int
 def _verified(docs: DataFrame, pairs: DataFrame, tokens, num: int, den: int) -> DataFrame:
     """Those of the pairs (a, b) whose documents are similar, compared by their whole sets."""
 
+    wanted = marked_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+
     def sets(batches):
         for batch in batches:
-            for part in chunks(batch):
+            slot = batch.column("slot").to_numpy()
+            for part in chunks(batch.filter(pa.array((wanted[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))):
                 values, starts = distinct_by_row(*tokens(part))
                 laid = pa.Array.from_buffers(pa.large_binary(), part.num_rows,
                                              [None, pa.py_buffer(starts * 8), pa.py_buffer(values)])
@@ -75,8 +78,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, tokens, num: int, den: int) ->
                     for x, y in zip(batch.column("ha"), batch.column("hb"))]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, hashes binary")
+    found = docs.where("doc_id is not null").withColumn("slot", id_slot()).mapInArrow(sets, "id long, hashes binary")
     # The side with more different ids first: the set of a group's first document then stays where it is.
     return (pairs.join(found.withColumnsRenamed({"id": "b", "hashes": "hb"}), "b")
             .join(found.withColumnsRenamed({"id": "a", "hashes": "ha"}), "a")
