@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Schemes under which the JVM's connectors and Arrow's know the same stores.
 _SAME_STORE = {"s3a": "s3", "s3n": "s3"}
@@ -35,6 +36,28 @@ def open_stream(uri: str):
     return store.open_input_stream(path, compression=None)
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saver(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that writes a table of the given name to ``folder`` and returns it as written.
+
+    What was shuffled for a table is freed as soon as it is written, so a job of
+    many steps needs disk for its largest step only.
+    """
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        before = spark.conf.get(_FREE_SHUFFLES, "false")
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            frame.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return saved
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Deletes an intermediate table that the running job wrote and nothing reads any more."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglake.config import work_dir
-from msglake.llm.prefixjoin import grouped, overlap_reaches, possible, prefixes, ranked, token_rarity
+from msglake.llm.files import saver
+from msglake.llm.prefixjoin import MARKS, id_slot, marked_ids, overlap_reaches, possible, prefixes, ranked, token_rarity
 from msglake.llm.words import chunks, distinct_by_row, mixed, word_hashes
 
 _LINE = ["doc_id", "line"]
+_PAIR = ["a_doc_id", "a_line", "b_doc_id", "b_line"]
+_ROW = ["token", "size", "whole", "bits", "doc_id", "line", "pos"]
+_COPY, _CANDIDATE, _MORE = range(3)
+_TRIES = 4
+_LINE_STEP = 40503
+_PAIRS = 1 << 20  # pairs of lines that are compared at once
 
 
 def _lines(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -32,10 +39,11 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int) -> DataFrame:
-    """Prefix tokens of the lines' word sets, and one token more per line for its whole set.
+    """Prefix tokens of the lines' word sets, and one token more per line, with ``pos`` -1, for its whole set.
 
-    The latter has a negative ``pos``, which holds a second hash of the set.
-    ``bits`` marks which of 64 hash values the set's words have.
+    Rows of equal sets have equal ``size``, ``bits`` and ``whole``. ``bits``
+    tells for 64 hash values whether an odd number of the set's words have it.
+    Of lines with equal sets in one chunk only the first gets prefix tokens.
     """
     # Smaller sets are similar to equal ones only.
     smallest = next(n for n in range(1, den * den) if n * den >= (n + 1) * num)
@@ -50,43 +58,111 @@ def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int) -> Dat
                 if not len(own):
                     continue
                 heads = starts[own]
-                bits = np.zeros(len(size), np.uint64)
-                bits[own] = np.bitwise_or.reduceat(np.uint64(1) << (keys & np.uint64(63)), heads)
-                whole, check = (np.add.reduceat(mixed(k), heads) for k in (keys, ~keys))
-                item, position = prefixes(np.where(size < smallest, 0, size), num, den)
+                doc_id = part.column("doc_id").to_numpy()[row]
+                bits, whole = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64)
+                bits[own] = np.bitwise_xor.reduceat(np.uint64(1) << (keys & np.uint64(63)), heads)
+                whole[own] = np.add.reduceat(mixed(~keys), heads)
+                token = np.add.reduceat(mixed(keys), heads)
+                order = np.lexsort((number[own], doc_id[own], token))
+                first = own[order[np.append(True, np.diff(token[order]) != 0)]]
+                long_enough = np.zeros(len(size), np.int64)
+                long_enough[first] = np.where(size[first] < smallest, 0, size[first])
+                item, position = prefixes(long_enough, num, den)
                 every = np.concatenate([item, own])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([keys[starts[item] + position], whole]).view(np.int64)),
-                     part.column("doc_id").take(pa.array(row[every])), pa.array(number[every], pa.int32()),
-                     pa.array(size[every], pa.int32()),
-                     pa.array(np.concatenate([position, -1 - (check >> np.uint64(33)).astype(np.int64)]), pa.int32()),
-                     pa.array(bits[every].view(np.int64))], ["token", *_LINE, "size", "pos", "bits"])
+                    [pa.array(np.concatenate([keys[starts[item] + position], token]).view(np.int64)),
+                     pa.array(size[every], pa.int32()), pa.array((whole[every] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     pa.array(bits[every].view(np.int64)), pa.array(doc_id[every]), pa.array(number[every], pa.int32()),
+                     pa.array(np.concatenate([position, np.full(len(own), -1)]), pa.int32())], _ROW)
 
-    return docs.mapInArrow(cut, "token long, doc_id long, line int, size int, pos int, bits long")
+    return docs.mapInArrow(cut, "token long, size int, whole int, bits long, doc_id long, line int, pos int")
 
 
-def _candidate(x: str, y: str, num: int, den: int) -> str:
-    """SQL for what two prefix rows must meet: lengths, positions, and few bits that only one set has.
+def _partners(rows: DataFrame, num: int, den: int) -> DataFrame:
+    """What the lines that share a token say of each other: (a_doc_id, a_line, b_doc_id, b_line, kind), a being earlier.
 
-    Sets of one size that may differ in no word are left out: they are copies.
+    Kind ``_COPY``: b has the same words as a. Kind ``_CANDIDATE``: they may be
+    similar. A line has up to ``_TRIES`` candidates a token; if there are more, a
+    row of kind ``_MORE`` says so. Rows pass in order of token and size, so only
+    different sets of a token that are nearly as long as the present one are held.
     """
-    need = f"{num} * ({x}.size + {y}.size)"
+
+    def look(batches):
+        held = None  # columns of ``_ROW``, and how many candidates a line has had
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            now = [batch.column(n).to_numpy() for n in _ROW] + [np.zeros(batch.num_rows, np.int64)]
+            old = 0 if held is None else len(held[0])
+            now = now if held is None else [np.concatenate(c) for c in zip(held, now)]
+            token, size, whole, bits, doc_id, line, pos, had = now
+            new = np.ones(len(token), bool)
+            new[1:] = np.any([c[1:] != c[:-1] for c in (token, size, whole, bits)], axis=0)
+            copy = np.flatnonzero(~new & (pos < 0))
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))[copy]
+            other = (doc_id[first] != doc_id[copy]) | (line[first] != line[copy])  # a repeated row is no copy of itself
+            out = [(first[other], copy[other], _COPY)]
+
+            own = np.flatnonzero(new & (pos >= 0))
+            group = np.cumsum(np.append(False, token[own][1:] != token[own][:-1])) if len(own) else own
+            place = (group << 32) + size[own]
+            low = np.searchsorted(place, (group << 32) + -(-num * size[own].astype(np.int64) // den))
+            count = np.where(own >= old, np.arange(len(own)) - low, 0)
+            done = np.cumsum(count)
+            edges = np.unique(np.append(np.searchsorted(done, np.arange(0, done[-1] if len(done) else 0, _PAIRS)), len(own)))
+            for p, q in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                c = count[p:q]
+                x = np.repeat(np.arange(p, q), c)
+                y = own[np.arange(len(x)) - np.repeat(np.cumsum(c) - c, c) + np.repeat(low[p:q], c)]
+                x = own[x]
+                both = size[x].astype(np.int64) + size[y]
+                apart = np.bitwise_count((bits[x] ^ bits[y]).view(np.uint64)).astype(np.int64)
+                most = np.minimum(np.minimum(size[x] - pos[x], size[y] - pos[y]), (both - np.maximum(apart, 1)) // 2)
+                other = (doc_id[x] != doc_id[y]) | (line[x] != line[y])
+                fits = np.flatnonzero(other & (most * (num + den) >= num * both))
+                x, y, apart = x[fits], y[fits], apart[fits]
+                swap = (doc_id[x] < doc_id[y]) | ((doc_id[x] == doc_id[y]) & (line[x] < line[y]))
+                a, b = np.where(swap, x, y), np.where(swap, y, x)
+                order = np.lexsort((apart, b))  # the nearest first
+                a, b = a[order], b[order]
+                turn = np.arange(len(b)) - np.searchsorted(b, b) + had[b]
+                out += [(a[turn < _TRIES], b[turn < _TRIES], _CANDIDATE), (a[turn == _TRIES], b[turn == _TRIES], _MORE)]
+                np.add.at(had, b, 1)
+            for a, b, kind in out:
+                if len(a):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(doc_id[a]), pa.array(line[a]), pa.array(doc_id[b]), pa.array(line[b]),
+                         pa.array(np.full(len(a), kind, np.int32))], [*_PAIR, "kind"])
+            keep = new & (token == token[-1]) & (size.astype(np.int64) * den >= num * int(size[-1]))
+            held = [c[keep] for c in now]
+
+    order = ["token", "size", "whole", "bits", "doc_id", "line"]
+    return (rows.repartition("token").sortWithinPartitions(*order)
+            .mapInArrow(look, "a_doc_id long, a_line int, b_doc_id long, b_line int, kind int"))
+
+
+def _candidate(x: str, y: str, num: int, den: int) -> str:
+    """SQL for what two prefix rows of different sets must meet: lengths, positions, and few words that only one has."""
     return (possible(f"{x}.size", f"{x}.pos", f"{y}.size", f"{y}.pos", num, den)
-            + f" and ({x}.size + {y}.size - bit_count({x}.bits ^ {y}.bits)) * {num + den} >= 2 * {need}"
-            + f" and ({x}.size <> {y}.size or ({x}.size - 1) * {num + den} >= {need})")
+            + f" and ({x}.size + {y}.size - greatest(1, bit_count({x}.bits ^ {y}.bits))) * {num + den} >= 2 * {num} * ({x}.size + {y}.size)")
+
+
+def _line_slot() -> F.Column:
+    """The place of a line in the table of ``marked_ids``."""
+    return F.pmod(id_slot() + F.col("line").cast("long") * _LINE_STEP, F.lit(MARKS))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
     """Those of the pairs of lines (a_ and b_ columns) whose word sets are similar."""
+    lines_of = [pairs.select(*(F.col(f"{s}_{c}").alias(c) for c in _LINE)) for s in "ab"]
+    wanted = marked_ids(lines_of[0].union(lines_of[1]), _line_slot())
 
     def sets(batches):
         for batch in batches:
             for part in chunks(batch):
                 lines, row, number = _lines(part)
-                wanted = part.column("lines")
-                count = pc.list_value_length(wanted).to_numpy()
-                first = np.searchsorted(row, np.arange(len(count)))  # every row has at least one line
-                chosen = np.repeat(first, count) + wanted.flatten().to_numpy()
+                slot = (part.column("slot").to_numpy()[row] + number * _LINE_STEP) % MARKS
+                chosen = np.flatnonzero((wanted[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
                 values, starts = distinct_by_row(*word_hashes(lines.take(pa.array(chosen))))
                 laid = pa.Array.from_buffers(pa.large_binary(), len(chosen),
                                              [None, pa.py_buffer(starts * 8), pa.py_buffer(values)])
@@ -100,9 +176,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFram
                     for x, y in zip(batch.column("a_words"), batch.column("b_words"))]
             yield batch.select(["a_doc_id", "a_line", "b_doc_id", "b_line"]).filter(pa.array(same, pa.bool_()))
 
-    wanted = (pairs.select(F.explode(F.array(*(F.struct(*(F.col(f"{s}_{c}").alias(c) for c in _LINE)) for s in "ab"))).alias("l"))
-              .select("l.*").groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
-    found = docs.join(wanted, "doc_id").mapInArrow(sets, "doc_id long, line int, words binary")
+    found = docs.withColumn("slot", id_slot()).mapInArrow(sets, "doc_id long, line int, words binary")
     named = {s: found.withColumnsRenamed({c: f"{s}_{c}" for c in found.columns}) for s in "ab"}
     return (pairs.join(named["b"], ["b_doc_id", "b_line"]).join(named["a"], ["a_doc_id", "a_line"])
             .select("a_doc_id", "a_line", "b_doc_id", "b_line", "a_words", "b_words")
@@ -118,52 +192,40 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int
     matter whether the earlier line repeats another one itself. Lines without
     words, and documents with a null text or doc_id, repeat nothing.
     """
-    folder = work_dir(spark, "lines")
-
-    def saved(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    saved = saver(spark, work_dir(spark, "lines"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    rarity = token_rarity(docs, _tokens)
-    shared = saved(grouped(_prefix_rows(docs, rarity, num, den), _LINE, ["size", "pos", "bits"]), "shared")
-    copies = saved(shared.where("pos < 0 and pos = first_pos and size = first_size")
-                   .select(*_LINE, F.col("first_doc_id").alias("to_doc_id"), F.col("first_line").alias("to_line")), "copies")
-
-    # Copies need no candidates of their own: the first line with the same words stands for them.
-    row = [*_LINE, "size", "pos", "bits"]
-    at = F.struct(*_LINE)
-    firsts = (shared.where("pos >= 0").groupBy("token")
-              .agg(F.first(F.struct(*(F.col(f"first_{c}").alias(c) for c in row))).alias("f")).select("token", "f.*"))
-    members = (shared.where("pos >= 0").select("token", *row).union(firsts)
-               .join(copies.select(*_LINE), _LINE, "left_anti"))
-    heads = members.groupBy("token").agg(F.min(F.struct(*row)).alias("h"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(members.join(heads, "token"), "members")
-    stars = (members.alias("x").where(at != F.struct("h.doc_id", "h.line")).where(_candidate("x", "h", num, den))
-             .select(F.col("h.doc_id").alias("a_doc_id"), F.col("h.line").alias("a_line"),
-                     F.col("doc_id").alias("b_doc_id"), F.col("line").alias("b_line")).distinct())
-    near = saved(_verified(docs, saved(stars, "stars"), num, den).select(
-        F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line")).distinct(), "near")
-
-    # Lines without a match so far meet all earlier ones that share a token.
-    later = members.join(near, _LINE, "left_anti")
-    rest = (members.alias("x").join(later.alias("y"), "token")
-            .where("struct(x.doc_id, x.line) < struct(y.doc_id, y.line)").where(_candidate("x", "y", num, den))
-            .select(F.col("x.doc_id").alias("a_doc_id"), F.col("x.line").alias("a_line"),
-                    F.col("y.doc_id").alias("b_doc_id"), F.col("y.line").alias("b_line")).distinct())
-    more = _verified(docs, saved(rest, "rest"), num, den).select(
-        F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line"))
-    return copies.select(*_LINE).union(near).union(more).distinct()
+    rows = _prefix_rows(docs, token_rarity(docs, _tokens), num, den)
+    found = saved(_partners(rows, num, den), "found")
+    later = [F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line")]
+    copies = found.where(F.col("kind") == _COPY).select(later)
+    tried = saved(found.where(F.col("kind") == _CANDIDATE).select(_PAIR).distinct(), "tried")
+    near = saved(_verified(docs, tried, num, den).select(later).distinct(), "near")
+    gone = copies.union(near)
+
+    # Lines with more candidates, none of those tried being similar, meet all earlier ones that share a token.
+    left = saved(found.where(F.col("kind") == _MORE).select(later).distinct().join(near, _LINE, "left_anti"), "open")
+    if left.take(1):
+        prefix = rows.where("pos >= 0")
+        own = saved(prefix.join(left, _LINE, "left_semi"), "open_rows")
+        others = (prefix.join(own.select("token").distinct(), "token", "left_semi").groupBy("token", "size", "whole", "bits", "pos")
+                  .agg(F.min(F.struct(*_LINE)).alias("at")).select("token", "size", "bits", "pos", "at.*"))
+        rest = (others.alias("x").join(own.alias("y"), "token")
+                .where("struct(x.doc_id, x.line) < struct(y.doc_id, y.line)").where(_candidate("x", "y", num, den))
+                .select(*(F.col(f"{t}.{c}").alias(f"{s}_{c}") for s, t in zip("ab", "xy") for c in _LINE)).distinct()
+                .join(tried, _PAIR, "left_anti"))
+        gone = gone.union(_verified(docs, saved(rest, "rest"), num, den).select(later))
+    return gone.distinct()
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, in ``text``, and with ``lines_removed``.
 
-    Other columns stay as they are. A null text stays null. Rows that repeat a
-    doc_id lose the same line numbers.
+    Other columns stay as they are; one named ``lines_removed`` is replaced. A
+    null text stays null. Rows that repeat a doc_id lose the same line numbers.
     """
-    gone = repeated_lines(spark, docs, num, den).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(_gone, i)), '\\n')")
+    own = max(docs.columns, key=len) + "_gone"  # no column of docs has this name
+    gone = (repeated_lines(spark, docs, num, den).groupBy("doc_id").agg(F.collect_set("line").alias(own)))
+    kept = F.expr(f"array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(`{own}`, i)), '\\n')")
     return (docs.join(gone, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone"))
+            .withColumn("text", F.when(F.col(own).isNull(), F.col("text")).otherwise(kept))
+            .withColumn("lines_removed", F.coalesce(F.size(own), F.lit(0))).drop(own))

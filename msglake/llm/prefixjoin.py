@@ -20,7 +20,7 @@ from msglake.llm.words import chunks, distinct_by_row
 
 _BUCKETS = 1 << 24
 _BLOCK = 1 << 16
-_MARKS = 1 << 26
+MARKS = 1 << 26
 _SHIFT = np.uint64(40)  # leaves a hash's bucket
 
 # Tokens of a chunk of rows, and where those of each item begin.
@@ -72,19 +72,19 @@ def ranked(tokens: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> tuple[
 
 def id_slot(doc_id: str = "doc_id") -> F.Column:
     """The place of a document in the table of ``marked_ids``."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(_MARKS))
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
 
 
-def marked_ids(ids: DataFrame) -> np.ndarray:
-    """A bit for each of 2^26 hash slots of ``doc_id`` that ``ids`` has, packed; 8 MB for any corpus.
+def marked_ids(ids: DataFrame, slot: F.Column | None = None) -> np.ndarray:
+    """A bit for each of 2^26 hash slots (of ``doc_id`` unless told) that ``ids`` has, packed; 8 MB for any corpus.
 
     With it a scan leaves out most documents that nobody asks for, so that their
     texts need not be shuffled to find that out. Some of the others pass too.
     """
-    slot = id_slot() + 1
+    slot = (id_slot() if slot is None else slot) + 1
     found = (ids.select(F.bitmap_bucket_number(slot).alias("block"), F.bitmap_bit_position(slot).alias("bit"))
              .groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
-    marks = np.zeros(_MARKS // 8, np.uint8)
+    marks = np.zeros(MARKS // 8, np.uint8)
     for block, bits in zip(found.column("block").to_pylist(), found.column("bits").to_pylist()):
         marks[(block - 1) * len(bits):block * len(bits)] = np.frombuffer(bits, np.uint8)
     return marks

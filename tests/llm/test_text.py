@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, tokenfile
@@ -94,6 +95,26 @@ def test_repeated_lines_equal_brute_force(spark, docs):
                     for i, t in enumerate(TEXTS)}
 
 
+def test_repeated_lines_among_many_variants_equal_lines_and_repeated_rows(spark):
+    rnd = random.Random(11)
+    bases = [rnd.sample(WORDS, k) for k in (9, 30, 30, 150)]
+    texts = []
+    for _ in range(150):
+        lines = ["the"] * rnd.randrange(3)  # a very common line, of a very common word
+        for base in rnd.choices(bases, k=2):
+            changed = dict(zip(rnd.sample(base, len(base) // 7), WORDS))
+            lines.append(" ".join(["the", *(changed.get(w, w) for w in base)]))
+        texts.append("\n".join(lines + [" ".join(bases[1])] * (rnd.random() < 0.5)))
+    lines = [(i, k, frozenset(_words(line))) for i, t in enumerate(texts) for k, line in enumerate(t.split("\n"))]
+    gone = {(i, k) for n, (i, k, s) in enumerate(lines) if s and any(5 * len(s & o) >= 4 * len(s | o) for *_, o in lines[:n])}
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    assert {tuple(r) for r in linededup.repeated_lines(spark, docs.repartition(3)).collect()} == gone
+    kept = linededup.without_repeated_lines(spark, docs.withColumns({"_gone": F.lit(1), "lines_removed": F.lit("x")})).where("doc_id = 0").collect()
+    own = texts[0].split("\n")
+    assert [(r.text, r._gone) for r in kept] == [("\n".join(x for k, x in enumerate(own) if (0, k) not in gone), 1)] * 2
+    assert linededup.repeated_lines(spark, docs.limit(0)).count() == 0
+
+
 def test_a_reworded_question_is_found_and_a_chance_match_is_not(spark):
     def ask(one, two, n):
         return f"When {one} buys {n} apples at 2 dollars each, {two} pays how many dollars in total for them?"
