@@ -23,7 +23,8 @@ _ROW = ["token", "size", "whole", "bits", "doc_id", "line", "pos"]
 _COPY, _CANDIDATE, _MORE = range(3)
 _TRIES = 4
 _LINE_STEP = 40503
-_PAIRS = 1 << 20  # pairs of lines that are compared at once
+_PAIRS = 1 << 18  # pairs of lines that are compared at once
+_CHUNK = 4_000_000  # bytes of text that are cut into lines at once
 
 
 def _lines(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -38,20 +39,34 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(_lines(part)[0])
 
 
-def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int) -> DataFrame:
+def _marked(marks: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    """The places in ``slot`` whose bit is set in a table of ``marked_ids``."""
+    return np.flatnonzero((marks[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
+
+
+def _marked_lines(part: pa.RecordBatch, marks: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Of the lines of a chunk, those with a mark."""
+    lines, row, number = _lines(part)
+    chosen = _marked(marks, (part.column("slot").to_numpy()[row] + number * _LINE_STEP) % MARKS)
+    return lines.take(pa.array(chosen)), row[chosen], number[chosen]
+
+
+def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int,
+                 only_lines: np.ndarray | None = None, only_tokens: np.ndarray | None = None) -> DataFrame:
     """Prefix tokens of the lines' word sets, and one token more per line, with ``pos`` -1, for its whole set.
 
     Rows of equal sets have equal ``size``, ``bits`` and ``whole``. ``bits``
     tells for 64 hash values whether an odd number of the set's words have it.
     Of lines with equal sets in one chunk only the first gets prefix tokens.
+    Tables of marks leave out most other lines or tokens.
     """
     # Smaller sets are similar to equal ones only.
     smallest = next(n for n in range(1, den * den) if n * den >= (n + 1) * num)
 
     def cut(batches):
         for batch in batches:
-            for part in chunks(batch):
-                lines, row, number = _lines(part)
+            for part in chunks(batch, size=_CHUNK):
+                lines, row, number = _lines(part) if only_lines is None else _marked_lines(part, only_lines)
                 keys, starts = ranked(*word_hashes(lines), rarity)
                 size = np.diff(starts)
                 own = np.flatnonzero(size)
@@ -68,6 +83,9 @@ def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int) -> Dat
                 long_enough = np.zeros(len(size), np.int64)
                 long_enough[first] = np.where(size[first] < smallest, 0, size[first])
                 item, position = prefixes(long_enough, num, den)
+                if only_tokens is not None:
+                    wanted = _marked(only_tokens, (keys[starts[item] + position] % np.uint64(MARKS)).astype(np.int64))
+                    item, position = item[wanted], position[wanted]
                 every = np.concatenate([item, own])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([keys[starts[item] + position], token]).view(np.int64)),
@@ -159,15 +177,13 @@ def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFram
 
     def sets(batches):
         for batch in batches:
-            for part in chunks(batch):
-                lines, row, number = _lines(part)
-                slot = (part.column("slot").to_numpy()[row] + number * _LINE_STEP) % MARKS
-                chosen = np.flatnonzero((wanted[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
-                values, starts = distinct_by_row(*word_hashes(lines.take(pa.array(chosen))))
-                laid = pa.Array.from_buffers(pa.large_binary(), len(chosen),
+            for part in chunks(batch, size=_CHUNK):
+                lines, row, number = _marked_lines(part, wanted)
+                values, starts = distinct_by_row(*word_hashes(lines))
+                laid = pa.Array.from_buffers(pa.large_binary(), len(lines),
                                              [None, pa.py_buffer(starts * 8), pa.py_buffer(values)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row[chosen])), pa.array(number[chosen], pa.int32()),
+                    [part.column("doc_id").take(pa.array(row)), pa.array(number, pa.int32()),
                      laid.cast(pa.binary())], [*_LINE, "words"])
 
     def compare(batches):
@@ -176,7 +192,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFram
                     for x, y in zip(batch.column("a_words"), batch.column("b_words"))]
             yield batch.select(["a_doc_id", "a_line", "b_doc_id", "b_line"]).filter(pa.array(same, pa.bool_()))
 
-    found = docs.withColumn("slot", id_slot()).mapInArrow(sets, "doc_id long, line int, words binary")
+    found = docs.mapInArrow(sets, "doc_id long, line int, words binary")
     named = {s: found.withColumnsRenamed({c: f"{s}_{c}" for c in found.columns}) for s in "ab"}
     return (pairs.join(named["b"], ["b_doc_id", "b_line"]).join(named["a"], ["a_doc_id", "a_line"])
             .select("a_doc_id", "a_line", "b_doc_id", "b_line", "a_words", "b_words")
@@ -193,9 +209,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int
     words, and documents with a null text or doc_id, repeat nothing.
     """
     saved = saver(spark, work_dir(spark, "lines"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    rows = _prefix_rows(docs, token_rarity(docs, _tokens), num, den)
-    found = saved(_partners(rows, num, den), "found")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").withColumn("slot", id_slot())
+    rarity = token_rarity(docs, _tokens)
+    found = saved(_partners(_prefix_rows(docs, rarity, num, den), num, den), "found")
     later = [F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line")]
     copies = found.where(F.col("kind") == _COPY).select(later)
     tried = saved(found.where(F.col("kind") == _CANDIDATE).select(_PAIR).distinct(), "tried")
@@ -205,9 +221,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int
     # Lines with more candidates, none of those tried being similar, meet all earlier ones that share a token.
     left = saved(found.where(F.col("kind") == _MORE).select(later).distinct().join(near, _LINE, "left_anti"), "open")
     if left.take(1):
-        prefix = rows.where("pos >= 0")
-        own = saved(prefix.join(left, _LINE, "left_semi"), "open_rows")
-        others = (prefix.join(own.select("token").distinct(), "token", "left_semi").groupBy("token", "size", "whole", "bits", "pos")
+        own = saved(_prefix_rows(docs, rarity, num, den, only_lines=marked_ids(left, _line_slot()))
+                    .where("pos >= 0").join(left, _LINE, "left_semi"), "open_rows")
+        tokens = marked_ids(own, F.pmod("token", F.lit(MARKS)))
+        others = (_prefix_rows(docs, rarity, num, den, only_tokens=tokens).where("pos >= 0").join(own.select("token").distinct(), "token", "left_semi").groupBy("token", "size", "whole", "bits", "pos")
                   .agg(F.min(F.struct(*_LINE)).alias("at")).select("token", "size", "bits", "pos", "at.*"))
         rest = (others.alias("x").join(own.alias("y"), "token")
                 .where("struct(x.doc_id, x.line) < struct(y.doc_id, y.line)").where(_candidate("x", "y", num, den))
