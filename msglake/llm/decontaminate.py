@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from msglake.llm.words import chunks, hashed, windows, words
 
 WINDOW = 8
+SHORTEST = 4
 _MAP_BITS = 24
+# Letters of scripts that put no space between words.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 # Units of measure, currency and time that may stand behind a number.
 UNITS = frozenset("""mm cm m km in ft yd mi g kg mg t lb lbs oz ml l s sec min h hr hrs hz khz mhz ghz w kw kwh v a j kj
@@ -41,7 +44,7 @@ def _classes(vocabulary: list[bytes]):
         bare.append(low)
         kind.append(_NUM if _NUMBER.fullmatch(low) else _LITERAL)
         unit.append(low in UNITS)
-        capital.append(core[0].isupper() and (len(core) == 1 or core[1:].islower()))
+        capital.append(core[:1].isupper() and (len(core) == 1 or core[1:].islower()))
         last = text.rstrip("\"')]»”’")[-1:]
         ends.append(last in ".!?:…")
         halts.append(last in ".!?:…,;")
@@ -182,20 +185,32 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, share: flo
     windows found in one place, words put in or left out aside) and ``reworded`` (whether a number, name or
     unit differs). A question counts as held if at least ``share`` of its
     windows are, and each of its values has one counterpart in the document.
-    Questions with ``width`` words or fewer are too short to tell and match
-    nothing, as do null texts and ids. Repeated rows count once.
+    Questions with ``width`` words or fewer count as held only if they are there
+    whole, with the same values; those with fewer than ``SHORTEST`` words are too
+    short to tell and match nothing, as do null texts and ids. In scripts without
+    spaces between words every letter is a word. Repeated rows count once.
     """
+    spaced = F.regexp_replace("text", _UNSPACED, " $1 ").alias("text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("id"), spaced).where("id is not null")
+    items = (benchmark.select(F.col("item_id").cast("long").alias("id"), spaced).where("id is not null")
+             .withColumn("n", F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " "))))
+    found = _held(docs, items.where(F.col("n") > width), width, share)
+    for n, in items.where(F.col("n").between(SHORTEST, width)).select("n").distinct().collect():  # up to ``width`` lengths
+        found = found.union(_held(docs, items.where(F.col("n") == n), n, 1.0).where("not reworded"))
+    return found
+
+
+def _held(docs: DataFrame, items: DataFrame, width: int, share: float) -> DataFrame:
+    """The result of ``leaks`` for texts (id, text), by windows of ``width`` words."""
     spark = docs.sparkSession
-    items = (benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null"))
-    asked = _windows(items.where(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")) > width), width)
-    asked = asked.dropDuplicates(["id", "pos", "template"])
+    asked = _windows(items.select("id", "text"), width).dropDuplicates(["id", "pos", "template"])
     # A map of fixed size drops nearly all other windows before anything is shuffled; the join below is exact.
     places = (asked.select(F.shiftrightunsigned("template", 64 - _MAP_BITS).cast("int").alias("p")).distinct().toPandas()["p"])
     marks = np.zeros(1 << _MAP_BITS, bool)
     marks[places.to_numpy(np.int64)] = True
     known = spark.sparkContext.broadcast(np.packbits(marks).tobytes())
 
-    found = _windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null"), width, known)
+    found = _windows(docs, width, known)
     matches = (found.alias("d").join(asked.alias("q"), "template")
                .groupBy(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"))
                .agg(F.collect_set(F.struct(

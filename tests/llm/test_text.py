@@ -124,6 +124,15 @@ def test_a_reworded_question_is_found_and_a_chance_match_is_not(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(0, 9, True), (1, 9, False)]
 
 
+def test_short_questions_and_those_without_spaces_are_found(spark):
+    short, unspaced = "Which planet has the most moons?", "小明有7个苹果，他又买了5个苹果，请问他现在一共有多少个苹果？"
+    texts = [f"He asked: {short} Nobody knew.", f"题目如下：{unspaced}答案是十二。", unspaced.replace("7", "9"),
+             "Which planet has the most rings?", "小明喜欢在公园里和朋友一起踢足球。", "Why not?"]
+    found = decontaminate.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                spark.createDataFrame([(1, short), (2, unspaced), (3, "Why not?")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(0, 1, False), (1, 2, False), (2, 2, True)]
+
+
 def test_a_copy_of_which_only_blank_lines_are_left_goes(spark):
     text = "one line of words that is long enough to count\n\n\t\n\nand a second line that is long enough to count"
     docs = spark.createDataFrame([(1, text, len(text)), (2, text, len(text))], "doc_id long, text string, n_chars long")
