@@ -20,8 +20,8 @@ from msglake.llm.words import chunks, hashed, windows, words
 WINDOW = 8
 SHORTEST = 4
 _MAP_BITS = 24
-# Letters of scripts that put no space between words.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "([\\u0e00-\\u0eff\\u1000-\\u109f\\u1780-\\u17ff\\u3040-\\u30ff\\u3400-\\u9fff])"
 
 # Units of measure, currency and time that may stand behind a number.
 UNITS = frozenset("""mm cm m km in ft yd mi g kg mg t lb lbs oz ml l s sec min h hr hrs hz khz mhz ghz w kw kwh v a j kj
