@@ -5,6 +5,7 @@ import hashlib
 import io
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from msglake.llm import metricjoin, urlfilter, warc
@@ -29,6 +30,24 @@ def test_vector_links_equal_brute_force(spark):
     assert got == {i: (near[i].sum() - 1, root[i]) for i in range(len(x))} | {i: (0, i) for i in range(900, 904)}
 
 
+def test_groups_of_near_vectors_stay_in_their_own_cells(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((30, 64))
+    near = np.repeat(centres, 10, axis=0) + 0.15 * rng.standard_normal((300, 64))
+    x = np.concatenate([near, rng.standard_normal((60, 64))]).astype(np.float32)  # the last ones are near nothing
+    unit = metricjoin._matrix(pa.array(x.tolist()))
+    leaders = metricjoin._leaders(unit, 0.47)
+    row, _, home = metricjoin._cells(unit, leaders[:30], metricjoin._distances(leaders[:30], leaders[:30]), 0.317, 0.47)
+    assert metricjoin._in_company(unit, 0.47) > 0.8 and home.sum() == len(x) and len(row) < 1.1 * len(x)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    was, metricjoin._CELL = metricjoin._CELL, 50
+    try:
+        got = metricjoin.similar_vectors(spark, spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"))
+        assert {r.vec_id: r.n_links for r in got.collect()} == dict(enumerate(links))
+    finally:
+        metricjoin._CELL = was
+
+
 def test_archives_round_trip(spark):
     html = {1: None, 2: "", 3: "é" * 60, 4: "x" * 99, 5: "x" * 99, 7: "é" * 60, 6: "y" * 400_000, 8: "é" * 60}
     pages = spark.createDataFrame([(i, "http://a.example/ b" if i % 2 else None, h) for i, h in html.items()],
