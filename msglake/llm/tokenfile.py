@@ -34,6 +34,8 @@ from msglake.llm.words import chunks
 MAGIC = b"tokhuff1"
 BLOCK = 1024
 _FILE_IDS = 12_000_000  # a file is closed once it has so many
+_TEXT = 12_000_000  # bytes of text encoded at once
+_COUNTED = 1 << 20  # ids counted at once
 _STEP_BLOCKS = 2048  # blocks decoded side by side
 
 
@@ -184,10 +186,10 @@ def write_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: s
 
     def tokenized(batches):
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=_TEXT):
                 if part.column("doc_id").null_count:
                     raise ValueError("a document has no doc_id")
-                ids = encode(part.column("text"), tokenizer, end_id)
+                ids = encode(part.column("text"), tokenizer, end_id, remembered=400_000)
                 bounds = (ids.starts * dtype.itemsize).astype(np.int64)
                 laid = pa.Array.from_buffers(pa.large_binary(), part.num_rows,
                                              [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(ids.ids))])
@@ -203,8 +205,11 @@ def write_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: s
     def counted(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype), minlength=len(total))
+            column = batch.column("ids")
+            _, offsets, data = column.buffers()
+            low, high = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]] // dtype.itemsize
+            for k in range(low, high, _COUNTED):  # the ids of all rows lie side by side
+                found = np.bincount(np.frombuffer(data, dtype, min(_COUNTED, high - k), k * dtype.itemsize), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 
 from msglake.llm.words import SPACE, distinct_pieces, text_bytes
 
-_REMEMBERED = 200_000
+_TOGETHER = 5_000  # pieces that are encoded as one text
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -26,6 +28,7 @@ _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 # the multi-byte ones but those whose blocks hold white space (C2, E1, E2, E3).
 _SOLID = np.zeros(256, bool)
 _SOLID[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_SPACED = re.compile(rb"\x20[\x21-\x7e\xc3-\xe0\xe4-\xf4]").match
 
 
 class Ids(NamedTuple):
@@ -55,9 +58,20 @@ def id_type(definition: str) -> np.dtype:
     return np.dtype("<u2" if _load(definition)[0].get_vocab_size() <= 1 << 16 else "<u4")
 
 
-def encode(texts: pa.Array, definition: str, end_id: int | None = None) -> Ids:
+@lru_cache(maxsize=2)
+def _id_bytes(definition: str) -> np.ndarray:
+    """How many bytes each id stands for: a byte-level vocabulary writes each byte as one character."""
+    vocabulary = _load(definition)[0].get_vocab()
+    lengths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    lengths[list(vocabulary.values())] = [len(t) for t in vocabulary]
+    return lengths
+
+
+def encode(texts: pa.Array, definition: str, end_id: int | None = None, remembered: int = 200_000) -> Ids:
     """Token ids of every whole row; null counts as empty. ``end_id`` is appended to each row.
 
+    The process keeps the ids of up to ``remembered`` pieces for later calls.
+
     ``definition`` is the text of a tokenizers JSON file with a byte-level split,
     read once where the job is declared, so that executors need no file.
     """
@@ -68,19 +82,12 @@ def encode(texts: pa.Array, definition: str, end_id: int | None = None) -> Ids:
     whole = np.searchsorted(rows, [m.start() for m in added(data)], side="right") - 1
     at = _cuts(data, rows, np.unique(whole))
     codes, pieces = distinct_pieces(data, at)
-    if len(known) > _REMEMBERED:
-        known.clear()
     new = [p for p in pieces if p not in known]
     fresh = {}
-    for k in range(0, len(new), 20_000):
-        part = new[k:k + 20_000]
-        found = tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-        fresh.update((p, np.array(e.ids, dtype).tobytes()) for p, e in zip(part, found))
+    for k in range(0, len(new), _TOGETHER):
+        fresh.update(_piece_ids(new[k:k + _TOGETHER], definition, dtype))
     coded = [fresh[p] if p in fresh else known[p] for p in pieces]
-    if len(known) + len(fresh) <= _REMEMBERED:
-        known.update(fresh)
-    elif not known:
-        known.update(list(fresh.items())[:_REMEMBERED])
+    known.update(islice(fresh.items(), max(0, remembered - len(known))))
     if end_id is not None:  # one piece more behind each row
         ends = np.searchsorted(at, rows[1:])
         codes = np.insert(codes, ends, len(coded))
@@ -96,6 +103,33 @@ def encode(texts: pa.Array, definition: str, end_id: int | None = None) -> Ids:
     return Ids(offsets[edges] // dtype.itemsize, ids)
 
 
+def _piece_ids(pieces: list[bytes], definition: str, dtype: np.dtype) -> Iterator[tuple[bytes, bytes]]:
+    """Each piece with its ids.
+
+    Pieces are encoded as one text where they can be cut apart again, which
+    spares a call for each: they start with a solid character, with one space or
+    a new line of its own before it. As ids stand for bytes, their lengths tell
+    where a piece ends.
+    """
+    tokenizer, _, added = _load(definition)
+    spaced = [bool(_SPACED(p)) for p in pieces]
+    joined = [p for p, s in zip(pieces, spaced) if s] + [b"\n" + p for p, s in zip(pieces, spaced) if not s and _SOLID[p[0]]]
+    text = b"".join(joined)
+    if joined and not any(added(text)):
+        ids = np.array(tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, dtype)
+        ends = np.cumsum(_id_bytes(definition)[ids])
+        wanted = np.cumsum([len(p) for p in joined])
+        last = np.searchsorted(ends, wanted)
+        if len(ids) and last[-1] < len(ends) and np.array_equal(ends[last], wanted):
+            data, width, a = ids.tobytes(), dtype.itemsize, 0
+            for p, b in zip(joined, ((last + 1) * width).tolist()):
+                yield (p[1:], data[a + width:b]) if p[0] == 0x0A else (p, data[a:b])
+                a = b
+            pieces = [p for p, s in zip(pieces, spaced) if not s and not _SOLID[p[0]]]
+    found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+    yield from ((p, np.array(e.ids, dtype).tobytes()) for p, e in zip(pieces, found))
+
+
 def _cuts(data: np.ndarray, rows: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """Ascending byte positions where the text may be cut without changing its ids; the rows ``whole`` are not cut."""
     cut = np.zeros(len(data) + 1, bool)

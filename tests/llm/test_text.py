@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, tokenfile
+from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, tokenfile, tokens
 from msglake.llm.tokens import default_tokenizer
 from msglake.llm.words import word_hashes, words
 
@@ -50,6 +50,21 @@ def test_token_files_round_trip(spark, docs, encoded, vocabulary):
     assert tokenfile.round_trip(spark, docs.limit(0), vocabulary).count() == 0
 
 
+def test_pieces_encoded_together_have_the_ids_of_whole_texts(vocabulary):
+    from tokenizers import Tokenizer
+    rnd = random.Random(2)
+    signs = [*"ab .,'\n\t1é漢\u00a0\u3000", "  ", " the", "\r\n", "<|endoftext|>"]
+    texts = ["".join(rnd.choices(signs, k=rnd.randrange(30))) for _ in range(3000)]
+    whole = Tokenizer.from_str(vocabulary)
+    tokens._load.cache_clear()
+    for part in (texts[:1000], texts[1000:]):
+        got = tokens.encode(pa.array(part), vocabulary, 0, remembered=2000)
+        want = [[*whole.encode(t, add_special_tokens=False).ids, 0] for t in part]
+        assert [got.ids[a:b].tolist() for a, b in zip(got.starts, got.starts[1:])] == want
+    # What the first texts left free is filled by later ones.
+    assert len(tokens._load(vocabulary)[1]) == 2000
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(spark, docs, encoded, vocabulary):
     rows = packing.pack_documents(spark, docs, vocabulary).collect()
     for i, ids in enumerate(encoded):
