@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import work_dir
 from msglake.llm import decontaminate, langid, linededup, ngramjoin, packing
+from msglake.llm.files import saver
 from msglake.llm.tokens import default_tokenizer
 
 
@@ -22,11 +23,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     The model learns from the documents' own labels. Which language it finds,
     and how sure it is, rejects nothing: texts in languages it has not learned
-    and noise with a few letters stay.
+    and noise with a few letters stay. The rejected are listed first: they are
+    few, so the documents need not be shuffled to leave them out.
     """
     network = langid.train(docs.where(~langid.held_out()))
-    rejected = langid.predict(docs, network).where(F.col("lang_pred") == langid.UNDETERMINED)
-    return docs.where("doc_id is not null").join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    unknown = langid.predict(docs, network).where(F.col("lang_pred") == langid.UNDETERMINED)
+    rejected = saver(spark, work_dir(spark, "language"))(unknown.select("doc_id"), "rejected")
+    return docs.where("doc_id is not null").join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ from msglake.llm.words import chunks, words
 
 UNDETERMINED = "und"
 LONGEST = 24  # a longer word is read in pieces of so many bytes
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
+_CHUNK = 2_000_000  # bytes of text that are read at once; each word takes a number per language
 _HAS_LETTER = re.compile(rb"[A-Za-z\x80-\xff]").search
 
 
@@ -199,8 +200,8 @@ def predict(docs: DataFrame, network: Network) -> DataFrame:
         """Per word, the sum of its positions' probabilities, and their number."""
         sums = np.zeros((len(vocabulary), known + 1))
         order = sorted(range(len(vocabulary)), key=lambda k: len(vocabulary[k]))  # words of one length together
-        for a in range(0, len(order), 2048):
-            lot = order[a:a + 2048]
+        for a in range(0, len(order), 512):
+            lot = order[a:a + 512]
             x, on, word = _cut([vocabulary[k] for k in lot])
             if x.size:
                 at = np.array(lot)[word]
@@ -211,7 +212,7 @@ def predict(docs: DataFrame, network: Network) -> DataFrame:
     def label(batches):
         place, table = {}, np.zeros((0, known + 1))  # of the words read so far
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=_CHUNK):
                 found = words(part.column("text"))
                 vocabulary = [_letters(v) for v in found.vocabulary]
                 if len(place) > _REMEMBERED:

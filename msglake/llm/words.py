@@ -19,7 +19,7 @@ import xxhash
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 4_000_000  # what is made of a chunk takes many times its size
 
 
 class Words(NamedTuple):

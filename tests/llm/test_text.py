@@ -148,6 +148,16 @@ def test_short_questions_and_those_without_spaces_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(0, 1, False), (1, 2, False), (2, 2, True)]
 
 
+def test_texts_without_letters_go_and_the_others_are_not_shuffled(spark, capsys):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, "12 + 3", "en"), (3, None, "en"), (4, "des mots", "fr")],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_copy_of_which_only_blank_lines_are_left_goes(spark):
     text = "one line of words that is long enough to count\n\n\t\n\nand a second line that is long enough to count"
     docs = spark.createDataFrame([(1, text, len(text)), (2, text, len(text))], "doc_id long, text string, n_chars long")
