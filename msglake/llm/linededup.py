@@ -19,10 +19,11 @@ from msglake.llm.words import chunks, distinct_by_row, mixed, word_hashes
 
 _LINE = ["doc_id", "line"]
 _PAIR = ["a_doc_id", "a_line", "b_doc_id", "b_line"]
-_ROW = ["token", "size", "whole", "bits", "doc_id", "line", "pos"]
+_ROW = ["token", "size", "whole", "bits", "other_bits", "doc_id", "line", "pos"]
 _COPY, _CANDIDATE, _MORE = range(3)
 _TRIES = 4
 _LINE_STEP = 40503
+_BAND_STEP = 7368787
 _PAIRS = 1 << 18  # pairs of lines that are compared at once
 _CHUNK = 4_000_000  # bytes of text that are cut into lines at once
 
@@ -55,8 +56,9 @@ def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int,
                  only_lines: np.ndarray | None = None, only_tokens: np.ndarray | None = None) -> DataFrame:
     """Prefix tokens of the lines' word sets, and one token more per line, with ``pos`` -1, for its whole set.
 
-    Rows of equal sets have equal ``size``, ``bits`` and ``whole``. ``bits``
-    tells for 64 hash values whether an odd number of the set's words have it.
+    Rows of equal sets have equal ``size``, ``bits`` and ``whole``. ``bits`` and
+    ``other_bits`` tell for 128 hash values whether an odd number of the set's
+    words have it, so that lines of up to about 200 words are told apart too.
     Of lines with equal sets in one chunk only the first gets prefix tokens.
     Tables of marks leave out most other lines or tokens.
     """
@@ -74,8 +76,10 @@ def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int,
                     continue
                 heads = starts[own]
                 doc_id = part.column("doc_id").to_numpy()[row]
-                bits, whole = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64)
-                bits[own] = np.bitwise_xor.reduceat(np.uint64(1) << (keys & np.uint64(63)), heads)
+                bits, other_bits, whole = np.zeros((3, len(size)), np.uint64)
+                upper, bit = (keys >> np.uint64(6)) & np.uint64(1), keys & np.uint64(63)
+                bits[own] = np.bitwise_xor.reduceat((upper ^ np.uint64(1)) << bit, heads)
+                other_bits[own] = np.bitwise_xor.reduceat(upper << bit, heads)
                 whole[own] = np.add.reduceat(mixed(~keys), heads)
                 token = np.add.reduceat(mixed(keys), heads)
                 order = np.lexsort((number[own], doc_id[own], token))
@@ -84,16 +88,17 @@ def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int,
                 long_enough[first] = np.where(size[first] < smallest, 0, size[first])
                 item, position = prefixes(long_enough, num, den)
                 if only_tokens is not None:
-                    wanted = _marked(only_tokens, (keys[starts[item] + position] % np.uint64(MARKS)).astype(np.int64))
+                    slot = (keys[starts[item] + position] % np.uint64(MARKS)).astype(np.int64) + np.frexp(size[item])[1] * _BAND_STEP
+                    wanted = _marked(only_tokens, slot % MARKS)
                     item, position = item[wanted], position[wanted]
                 every = np.concatenate([item, own])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([keys[starts[item] + position], token]).view(np.int64)),
                      pa.array(size[every], pa.int32()), pa.array((whole[every] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                     pa.array(bits[every].view(np.int64)), pa.array(doc_id[every]), pa.array(number[every], pa.int32()),
+                     pa.array(bits[every].view(np.int64)), pa.array(other_bits[every].view(np.int64)), pa.array(doc_id[every]), pa.array(number[every], pa.int32()),
                      pa.array(np.concatenate([position, np.full(len(own), -1)]), pa.int32())], _ROW)
 
-    return docs.mapInArrow(cut, "token long, size int, whole int, bits long, doc_id long, line int, pos int")
+    return docs.mapInArrow(cut, "token long, size int, whole int, bits long, other_bits long, doc_id long, line int, pos int")
 
 
 def _partners(rows: DataFrame, num: int, den: int) -> DataFrame:
@@ -113,7 +118,7 @@ def _partners(rows: DataFrame, num: int, den: int) -> DataFrame:
             now = [batch.column(n).to_numpy() for n in _ROW] + [np.zeros(batch.num_rows, np.int64)]
             old = 0 if held is None else len(held[0])
             now = now if held is None else [np.concatenate(c) for c in zip(held, now)]
-            token, size, whole, bits, doc_id, line, pos, had = now
+            token, size, whole, bits, other_bits, doc_id, line, pos, had = now
             new = np.ones(len(token), bool)
             new[1:] = np.any([c[1:] != c[:-1] for c in (token, size, whole, bits)], axis=0)
             copy = np.flatnonzero(~new & (pos < 0))
@@ -134,7 +139,7 @@ def _partners(rows: DataFrame, num: int, den: int) -> DataFrame:
                 y = own[np.arange(len(x)) - np.repeat(np.cumsum(c) - c, c) + np.repeat(low[p:q], c)]
                 x = own[x]
                 both = size[x].astype(np.int64) + size[y]
-                apart = np.bitwise_count((bits[x] ^ bits[y]).view(np.uint64)).astype(np.int64)
+                apart = sum(np.bitwise_count((b[x] ^ b[y]).view(np.uint64)).astype(np.int64) for b in (bits, other_bits))
                 most = np.minimum(np.minimum(size[x] - pos[x], size[y] - pos[y]), (both - np.maximum(apart, 1)) // 2)
                 other = (doc_id[x] != doc_id[y]) | (line[x] != line[y])
                 fits = np.flatnonzero(other & (most * (num + den) >= num * both))
@@ -162,7 +167,7 @@ def _partners(rows: DataFrame, num: int, den: int) -> DataFrame:
 def _candidate(x: str, y: str, num: int, den: int) -> str:
     """SQL for what two prefix rows of different sets must meet: lengths, positions, and few words that only one has."""
     return (possible(f"{x}.size", f"{x}.pos", f"{y}.size", f"{y}.pos", num, den)
-            + f" and ({x}.size + {y}.size - greatest(1, bit_count({x}.bits ^ {y}.bits))) * {num + den} >= 2 * {num} * ({x}.size + {y}.size)")
+            + f" and ({x}.size + {y}.size - greatest(1, bit_count({x}.bits ^ {y}.bits) + bit_count({x}.other_bits ^ {y}.other_bits))) * {num + den} >= 2 * {num} * ({x}.size + {y}.size)")
 
 
 def _line_slot() -> F.Column:
@@ -223,9 +228,13 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int
     if left.take(1):
         own = saved(_prefix_rows(docs, rarity, num, den, only_lines=marked_ids(left, _line_slot()))
                     .where("pos >= 0").join(left, _LINE, "left_semi"), "open_rows")
-        tokens = marked_ids(own, F.pmod("token", F.lit(MARKS)))
-        others = (_prefix_rows(docs, rarity, num, den, only_tokens=tokens).where("pos >= 0").join(own.select("token").distinct(), "token", "left_semi").groupBy("token", "size", "whole", "bits", "pos")
-                  .agg(F.min(F.struct(*_LINE)).alias("at")).select("token", "size", "bits", "pos", "at.*"))
+        # Lines of similar length only: those left are mostly long, most others short. A band ends where the length doubles.
+        band, reach = F.length(F.bin("size")), next(n for n in range(den.bit_length() + 1) if num << n >= den)
+        asked = own.select("token", F.explode(F.sequence(band - reach, band + reach)).alias("band")).distinct()
+        tokens = marked_ids(asked, F.pmod(F.pmod("token", F.lit(MARKS)) + F.col("band") * _BAND_STEP, F.lit(MARKS)))
+        others = (_prefix_rows(docs, rarity, num, den, only_tokens=tokens).where("pos >= 0").withColumn("band", band)
+                  .join(asked, ["token", "band"], "left_semi").groupBy("token", "size", "whole", "bits", "other_bits", "pos")
+                  .agg(F.min(F.struct(*_LINE)).alias("at")).select("token", "size", "bits", "other_bits", "pos", "at.*"))
         rest = (others.alias("x").join(own.alias("y"), "token")
                 .where("struct(x.doc_id, x.line) < struct(y.doc_id, y.line)").where(_candidate("x", "y", num, den))
                 .select(*(F.col(f"{t}.{c}").alias(f"{s}_{c}") for s, t in zip("ab", "xy") for c in _LINE)).distinct()

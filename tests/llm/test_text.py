@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, tokenfile, tokens
+from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, prefixjoin, tokenfile, tokens
 from msglake.llm.tokens import default_tokenizer
 from msglake.llm.words import word_hashes, words
 
@@ -130,6 +130,15 @@ def test_repeated_lines_among_many_variants_equal_lines_and_repeated_rows(spark)
     assert linededup.repeated_lines(spark, docs.limit(0)).count() == 0
 
 
+def test_long_lines_that_only_share_words_are_no_candidates(spark):
+    rnd = random.Random(5)
+    words = [f"w{i}" for i in range(1000)]
+    docs = spark.createDataFrame([(i, " ".join(rnd.sample(words, 150))) for i in range(120)], "doc_id long, text string")
+    rows = linededup._prefix_rows(docs, prefixjoin.token_rarity(docs, linededup._tokens), 4, 5)
+    assert rows.where("pos >= 0").groupBy("token").count().where("count > 5").count() > 0
+    assert linededup._partners(rows, 4, 5).count() == 0
+
+
 def test_a_reworded_question_is_found_and_a_chance_match_is_not(spark):
     def ask(one, two, n):
         return f"When {one} buys {n} apples at 2 dollars each, {two} pays how many dollars in total for them?"
