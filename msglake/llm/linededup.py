@@ -6,6 +6,9 @@ candidates, lengths and positions prune them, and whole word sets decide.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from msglake.config import work_dir
 from msglake.llm.files import saver
-from msglake.llm.prefixjoin import MARKS, id_slot, marked_ids, overlap_reaches, possible, prefixes, ranked, token_rarity
+from msglake.llm.prefixjoin import MARKS, id_slot, marked_ids, occurs_again, possible, prefixes, ranked, token_rarity
 from msglake.llm.words import chunks, distinct_by_row, mixed, word_hashes
 
 _LINE = ["doc_id", "line"]
@@ -22,6 +25,7 @@ _PAIR = ["a_doc_id", "a_line", "b_doc_id", "b_line"]
 _ROW = ["token", "size", "whole", "bits", "other_bits", "doc_id", "line", "pos"]
 _COPY, _CANDIDATE, _MORE = range(3)
 _TRIES = 4
+_SIZES = (1 << 31) - 1  # the bits of a size
 _LINE_STEP = 40503
 _BAND_STEP = 7368787
 _PAIRS = 1 << 18  # pairs of lines that are compared at once
@@ -60,7 +64,7 @@ def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int,
     ``other_bits`` tell for 128 hash values whether an odd number of the set's
     words have it, so that lines of up to about 200 words are told apart too.
     Of lines with equal sets in one chunk only the first gets prefix tokens.
-    Tables of marks leave out most other lines or tokens.
+    Tables of marks leave out most other lines or tokens, and all rows for whole sets.
     """
     # Smaller sets are similar to equal ones only.
     smallest = next(n for n in range(1, den * den) if n * den >= (n + 1) * num)
@@ -80,17 +84,22 @@ def _prefix_rows(docs: DataFrame, rarity: np.ndarray, num: int, den: int,
                 upper, bit = (keys >> np.uint64(6)) & np.uint64(1), keys & np.uint64(63)
                 bits[own] = np.bitwise_xor.reduceat((upper ^ np.uint64(1)) << bit, heads)
                 other_bits[own] = np.bitwise_xor.reduceat(upper << bit, heads)
-                whole[own] = np.add.reduceat(mixed(~keys), heads)
-                token = np.add.reduceat(mixed(keys), heads)
+                spread = mixed(keys)
+                token = np.add.reduceat(spread, heads)
+                whole[own] = np.add.reduceat(spread * spread, heads)
                 order = np.lexsort((number[own], doc_id[own], token))
                 first = own[order[np.append(True, np.diff(token[order]) != 0)]]
                 long_enough = np.zeros(len(size), np.int64)
                 long_enough[first] = np.where(size[first] < smallest, 0, size[first])
                 item, position = prefixes(long_enough, num, den)
+                shared = occurs_again(keys[starts[item] + position])
+                item, position = item[shared], position[shared]
                 if only_tokens is not None:
                     slot = (keys[starts[item] + position] % np.uint64(MARKS)).astype(np.int64) + np.frexp(size[item])[1] * _BAND_STEP
                     wanted = _marked(only_tokens, slot % MARKS)
                     item, position = item[wanted], position[wanted]
+                if only_lines is not None or only_tokens is not None:
+                    own, token = own[:0], token[:0]
                 every = np.concatenate([item, own])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([keys[starts[item] + position], token]).view(np.int64)),
@@ -108,29 +117,41 @@ def _partners(rows: DataFrame, num: int, den: int) -> DataFrame:
     similar. A line has up to ``_TRIES`` candidates a token; if there are more, a
     row of kind ``_MORE`` says so. Rows pass in order of token and size, so only
     different sets of a token that are nearly as long as the present one are held.
+    That order is one number, by which Spark sorts much faster than by columns. It
+    has the upper bits of the token; others that share them give needless candidates.
     """
 
     def look(batches):
-        held = None  # columns of ``_ROW``, and how many candidates a line has had
-        for batch in batches:
-            if not batch.num_rows:
+        # Columns of ``_ROW``, how many candidates a line has had, and whether it is still to be compared.
+        held = [np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int64, np.int64, np.int64, np.int32, np.int32, np.int64, bool)]
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                n = batch.num_rows
+                held = [np.concatenate(c) for c in zip(held, [*(batch.column(c).to_numpy() for c in _ROW), np.zeros(n, np.int64), np.ones(n, bool)])]
+            if not len(held[0]):
                 continue
-            now = [batch.column(n).to_numpy() for n in _ROW] + [np.zeros(batch.num_rows, np.int64)]
-            old = 0 if held is None else len(held[0])
-            now = now if held is None else [np.concatenate(c) for c in zip(held, now)]
-            token, size, whole, bits, other_bits, doc_id, line, pos, had = now
+            place = held[0] & ~_SIZES | held[1]
+            group = np.cumsum(np.append(False, place[1:] != place[:-1]))
+            # Equal sets together, the earliest line first.
+            alike = (group << 32) + held[2]
+            order = np.argsort(alike)
+            same = np.append(False, np.diff(alike[order]) == 0)
+            same[:-1] |= same[1:]
+            again = order[same]
+            order[same] = again[np.lexsort((held[6][again], held[5][again], alike[again]))]
+            token, size, whole, bits, other_bits, doc_id, line, pos, had, fresh = now = [c[order] for c in held]
             new = np.ones(len(token), bool)
-            new[1:] = np.any([c[1:] != c[:-1] for c in (token, size, whole, bits)], axis=0)
+            new[1:] = (token[1:] != token[:-1]) | (size[1:] != size[:-1]) | (whole[1:] != whole[:-1]) | (bits[1:] != bits[:-1])
             copy = np.flatnonzero(~new & (pos < 0))
             first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))[copy]
             other = (doc_id[first] != doc_id[copy]) | (line[first] != line[copy])  # a repeated row is no copy of itself
             out = [(first[other], copy[other], _COPY)]
 
-            own = np.flatnonzero(new & (pos >= 0))
-            group = np.cumsum(np.append(False, token[own][1:] != token[own][:-1])) if len(own) else own
-            place = (group << 32) + size[own]
-            low = np.searchsorted(place, (group << 32) + -(-num * size[own].astype(np.int64) // den))
-            count = np.where(own >= old, np.arange(len(own)) - low, 0)
+            # More sets of the last token and size may follow, or earlier lines with the same.
+            still = (place == place[-1]) & (batch is not None)
+            own = np.flatnonzero(new & (pos >= 0) & ~still)
+            low = np.searchsorted(place[own], place[own] & ~_SIZES | -(-num * size[own].astype(np.int64) // den))
+            count = np.where(fresh[own], np.arange(len(own)) - low, 0)
             done = np.cumsum(count)
             edges = np.unique(np.append(np.searchsorted(done, np.arange(0, done[-1] if len(done) else 0, _PAIRS)), len(own)))
             for p, q in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -156,11 +177,10 @@ def _partners(rows: DataFrame, num: int, den: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(doc_id[a]), pa.array(line[a]), pa.array(doc_id[b]), pa.array(line[b]),
                          pa.array(np.full(len(a), kind, np.int32))], [*_PAIR, "kind"])
-            keep = new & (token == token[-1]) & (size.astype(np.int64) * den >= num * int(size[-1]))
-            held = [c[keep] for c in now]
+            keep = new & (still | (pos >= 0)) & (place >= (place[-1] & ~_SIZES | -(-num * int(size[-1]) // den)))
+            held = [c[keep] for c in (*now[:-1], still)]
 
-    order = ["token", "size", "whole", "bits", "doc_id", "line"]
-    return (rows.repartition("token").sortWithinPartitions(*order)
+    return (rows.repartition("token").sortWithinPartitions(F.expr(f"token & {~_SIZES} | size"))
             .mapInArrow(look, "a_doc_id long, a_line int, b_doc_id long, b_line int, kind int"))
 
 
@@ -175,8 +195,8 @@ def _line_slot() -> F.Column:
     return F.pmod(id_slot() + F.col("line").cast("long") * _LINE_STEP, F.lit(MARKS))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
-    """Those of the pairs of lines (a_ and b_ columns) whose word sets are similar."""
+def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int, saved: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Those of the pairs of lines (a_ and b_ columns) whose word sets are similar; ``saved`` stores these lines' sets."""
     lines_of = [pairs.select(*(F.col(f"{s}_{c}").alias(c) for c in _LINE)) for s in "ab"]
     wanted = marked_ids(lines_of[0].union(lines_of[1]), _line_slot())
 
@@ -193,11 +213,14 @@ def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFram
 
     def compare(batches):
         for batch in batches:
-            same = [overlap_reaches(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), num, den)
-                    for x, y in zip(batch.column("a_words"), batch.column("b_words"))]
-            yield batch.select(["a_doc_id", "a_line", "b_doc_id", "b_line"]).filter(pa.array(same, pa.bool_()))
-
-    found = docs.mapInArrow(sets, "doc_id long, line int, words binary")
+            for part in chunks(batch, "a_words", _CHUNK):
+                both = pc.binary_join_element_wise(*(part.column(c).cast(pa.large_binary()) for c in ("a_words", "b_words")), pa.scalar(b"", pa.large_binary()))
+                _, offsets, data = both.buffers()
+                starts = np.frombuffer(offsets, np.int64)[:len(both) + 1] // 8
+                total, union = np.diff(starts), np.diff(distinct_by_row(np.frombuffer(data, np.uint64, starts[-1]), starts)[1])
+                yield part.select(_PAIR).filter(pa.array((total - union) * (num + den) >= num * total))
+
+    found = saved(docs.mapInArrow(sets, "doc_id long, line int, words binary"))
     named = {s: found.withColumnsRenamed({c: f"{s}_{c}" for c in found.columns}) for s in "ab"}
     return (pairs.join(named["b"], ["b_doc_id", "b_line"]).join(named["a"], ["a_doc_id", "a_line"])
             .select("a_doc_id", "a_line", "b_doc_id", "b_line", "a_words", "b_words")
@@ -220,26 +243,26 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, num: int = 4, den: int
     later = [F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line")]
     copies = found.where(F.col("kind") == _COPY).select(later)
     tried = saved(found.where(F.col("kind") == _CANDIDATE).select(_PAIR).distinct(), "tried")
-    near = saved(_verified(docs, tried, num, den).select(later).distinct(), "near")
+    near = saved(_verified(docs, tried, num, den, lambda sets: saved(sets, "tried_sets")).select(later).distinct(), "near")
     gone = copies.union(near)
 
     # Lines with more candidates, none of those tried being similar, meet all earlier ones that share a token.
     left = saved(found.where(F.col("kind") == _MORE).select(later).distinct().join(near, _LINE, "left_anti"), "open")
     if left.take(1):
         own = saved(_prefix_rows(docs, rarity, num, den, only_lines=marked_ids(left, _line_slot()))
-                    .where("pos >= 0").join(left, _LINE, "left_semi"), "open_rows")
+                    .join(left, _LINE, "left_semi"), "open_rows")
         # Lines of similar length only: those left are mostly long, most others short. A band ends where the length doubles.
         band, reach = F.length(F.bin("size")), next(n for n in range(den.bit_length() + 1) if num << n >= den)
         asked = own.select("token", F.explode(F.sequence(band - reach, band + reach)).alias("band")).distinct()
         tokens = marked_ids(asked, F.pmod(F.pmod("token", F.lit(MARKS)) + F.col("band") * _BAND_STEP, F.lit(MARKS)))
-        others = (_prefix_rows(docs, rarity, num, den, only_tokens=tokens).where("pos >= 0").withColumn("band", band)
+        others = (_prefix_rows(docs, rarity, num, den, only_tokens=tokens).withColumn("band", band)
                   .join(asked, ["token", "band"], "left_semi").groupBy("token", "size", "whole", "bits", "other_bits", "pos")
                   .agg(F.min(F.struct(*_LINE)).alias("at")).select("token", "size", "bits", "other_bits", "pos", "at.*"))
         rest = (others.alias("x").join(own.alias("y"), "token")
                 .where("struct(x.doc_id, x.line) < struct(y.doc_id, y.line)").where(_candidate("x", "y", num, den))
                 .select(*(F.col(f"{t}.{c}").alias(f"{s}_{c}") for s, t in zip("ab", "xy") for c in _LINE)).distinct()
                 .join(tried, _PAIR, "left_anti"))
-        gone = gone.union(_verified(docs, saved(rest, "rest"), num, den).select(later))
+        gone = gone.union(_verified(docs, saved(rest, "rest"), num, den, lambda sets: saved(sets, "rest_sets")).select(later))
     return gone.distinct()
 
 

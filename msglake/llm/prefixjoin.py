@@ -8,7 +8,6 @@ token small. Tokens are 64-bit hashes; equality of two sets is that of their has
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -30,30 +29,34 @@ Tokens = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 def token_rarity(docs: DataFrame, tokens: Tokens) -> np.ndarray:
     """How common the tokens of each of 2^24 hash buckets are in all of ``docs``, one byte each; a fixed size for any corpus.
 
-    A task counts in an array of its own and hands it on in compressed blocks,
-    so what is shuffled doesn't depend on how many tokens there are.
+    A task counts in an array of its own and hands on the buckets in use, so what
+    is shuffled doesn't depend on how many tokens there are.
     """
 
     def count(batches):
         total = np.zeros(_BUCKETS, np.int32)
         for batch in batches:
             for part in chunks(batch):
-                np.add.at(total, (tokens(part)[0] >> _SHIFT).astype(np.int64), 1)
-        blocks = [k for k in range(_BUCKETS // _BLOCK) if total[k * _BLOCK:(k + 1) * _BLOCK].any()]
+                np.add.at(total, (tokens(part)[0] >> _SHIFT).view(np.int64), np.int32(1))  # ten times as fast as a plain 1
+        used = np.flatnonzero(total)
+        edges = np.searchsorted(used, np.arange(0, _BUCKETS + 1, _BLOCK))
+        places, counts = (used % _BLOCK).astype(np.uint16), total[used]
+        blocks = np.flatnonzero(np.diff(edges))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(blocks, pa.int32()), pa.array([zlib.compress(total[k * _BLOCK:(k + 1) * _BLOCK].tobytes(), 1) for k in blocks], pa.binary())],
-            ["block", "counts"])
+            [pa.array(blocks, pa.int32()), *(pa.array([c[edges[k]:edges[k + 1]].tobytes() for k in blocks], pa.binary()) for c in (places, counts))],
+            ["block", "places", "counts"])
 
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            for block, places, counts in zip(batch.column("block").to_pylist(), batch.column("places"), batch.column("counts")):
                 own = totals.setdefault(block, np.zeros(_BLOCK, np.int64))
-                own += np.frombuffer(zlib.decompress(counts.as_py()), np.int32)
+                own[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([_rarity(t).tobytes() for t in totals.values()], pa.binary())],
                                          ["block", "rarity"])
 
-    found = docs.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, rarity binary").toArrow()
+    found = (docs.mapInArrow(count, "block int, places binary, counts binary").repartition("block")
+             .mapInArrow(add, "block int, rarity binary").toArrow())
     rarity = np.zeros(_BUCKETS, np.uint8)
     for block, part in zip(found.column("block").to_pylist(), found.column("rarity").to_pylist()):
         rarity[block * _BLOCK:(block + 1) * _BLOCK] = np.frombuffer(part, np.uint8)
@@ -65,9 +68,14 @@ def _rarity(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(counts + 1.0) * 5, 255).astype(np.uint8)
 
 
+def occurs_again(keys: np.ndarray) -> np.ndarray:
+    """Whether the tokens of these sort keys may occur more than once in the corpus; others join nothing."""
+    return keys >> np.uint64(56) > _rarity(np.ones(1))[0]
+
+
 def ranked(tokens: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of every item as sort keys, rare ones first, and where each item's begin."""
-    return distinct_by_row((rarity[tokens >> _SHIFT].astype(np.uint64) << np.uint64(56)) | (tokens >> np.uint64(8)), starts)
+    return distinct_by_row((rarity[(tokens >> _SHIFT).view(np.int64)].astype(np.uint64) << np.uint64(56)) | (tokens >> np.uint64(8)), starts)
 
 
 def id_slot(doc_id: str = "doc_id") -> F.Column:

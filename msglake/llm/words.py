@@ -90,40 +90,47 @@ def hashed(vocabulary: list[bytes], seed: int = 0) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of each row, A to Z lower-cased, and where each row's begin.
 
-    The words are those of ``words``. A hash sums a value per letter times a
-    factor per place, so it takes array operations alone.
+    The words are those of ``words``. They are read eight bytes at a time, and
+    most are no longer than that.
     """
     data, rows = text_bytes(texts)
-    first = ~SPACE[data]
+    data = np.frombuffer(data.tobytes().translate(_LETTERS) + bytes(8), np.uint8)
+    inside = data[:-8] != 0
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
     heads = rows[:-1][rows[:-1] < rows[1:]]
-    opens = first[heads]
-    first[1:] &= SPACE[data[:-1]]
-    first[heads] = opens
+    first[heads] = inside[heads]
     at = np.flatnonzero(first)
-    out = np.zeros(len(at), np.uint64)
-    ends = np.append(at[1:], len(data))  # white space behind a word adds nothing
-    factors = mixed(np.arange(1, int((ends - at).max(initial=0)) + 1, dtype=np.uint64)) | np.uint64(1)
-    edges = np.unique(np.append(np.searchsorted(at, np.arange(0, len(data), _HASH_BLOCK)), len(at)))
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):  # blocks that fit the processor's cache
-        low, high = at[a], ends[b - 1]
-        place = np.arange(low, high) - np.repeat(at[a:b], ends[a:b] - at[a:b])
-        out[a:b] = np.add.reduceat(_LETTERS[data[low:high]] * factors[place], at[a:b] - low)
+    length = np.diff(at, append=len(inside))  # white space behind a word is zero and adds nothing
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    out = eight[at] & _FIRST_BYTES[np.minimum(length, 8)]
+    long = np.flatnonzero(length > 8)
+    if len(long):
+        more = (length[long] - 1) // 8
+        begin = np.cumsum(more) - more
+        place = np.arange(1, more.sum() + 1) - np.repeat(begin, more)
+        left = np.repeat(length[long], more) - 8 * place
+        piece = eight[np.repeat(at[long], more) + 8 * place] & _FIRST_BYTES[np.minimum(left, 8)]
+        factors = mixed(np.arange(int(more.max()) + 1, dtype=np.uint64)) | np.uint64(1)
+        out[long] += np.add.reduceat(mixed(piece) * factors[place], begin)
     return mixed(out), np.searchsorted(at, rows)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit values, one to one."""
     h = h ^ (h >> np.uint64(33))
-    h = h * np.uint64(0xFF51AFD7ED558CCD)
-    h = h ^ (h >> np.uint64(33))
-    h = h * np.uint64(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> np.uint64(33))
+    h *= np.uint64(0xFF51AFD7ED558CCD)
+    h ^= h >> np.uint64(33)
+    h *= np.uint64(0xC4CEB9FE1A85EC53)
+    h ^= h >> np.uint64(33)
+    return h
 
 
-_HASH_BLOCK = 1 << 17
-_LETTERS = mixed(np.arange(1000, 1256, dtype=np.uint64))
-_LETTERS[ord("A"):ord("Z") + 1] = _LETTERS[ord("a"):ord("z") + 1]
-_LETTERS[SPACE] = 0
+_LETTERS = bytearray(range(256)).lower()
+_LETTERS[0] = 0xFF  # occurs in no UTF-8 text
+for _space in np.flatnonzero(SPACE):
+    _LETTERS[_space] = 0
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)  # of eight, the first k
 
 
 def windows(values: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,15 +161,23 @@ def windows(values: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndar
 
 def distinct_by_row(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of each row in ascending order, and where each row's begin."""
-    rows = len(starts) - 1
-    # A stable sort of 16-bit keys is a radix sort; a chunk seldom has more rows.
-    row = np.repeat(np.arange(rows, dtype=np.uint16 if rows <= 1 << 16 else np.int64), np.diff(starts))
-    order = np.argsort(values)
-    order = order[np.argsort(row[order], kind="stable")]
-    values, row = values[order], row[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
-    return values[new], np.concatenate([[0], np.cumsum(np.bincount(row[new], minlength=rows))]).astype(np.int64)
+    count = np.diff(starts)
+    heads = starts[:-1][count > 0]
+    # One sort of row, upper bits of the value, and place in the row.
+    row_bits, place_bits = len(count).bit_length(), int(count.max(initial=0)).bit_length()
+    begin = np.repeat(starts[:-1], count)
+    row = np.repeat(np.arange(len(count), dtype=np.uint64) << np.uint64(64 - row_bits), count)
+    order = row | (values >> np.uint64(row_bits + place_bits) << np.uint64(place_bits)) | (np.arange(len(values)) - begin).view(np.uint64)
+    order.sort()
+    found = values[begin + (order & np.uint64((1 << place_bits) - 1)).view(np.int64)]
+    down = found[1:] < found[:-1]
+    down[heads[1:] - 1] = False
+    if down.any():  # values of a row differ in their lower bits only
+        found = values[np.lexsort((values, row))]
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:] != found[:-1]
+    new[heads] = True
+    return found[new], np.concatenate([[0], np.cumsum(new)])[starts]
 
 
 class Coded(NamedTuple):

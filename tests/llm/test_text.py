@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from msglake.llm import decontaminate, langid, licences, linededup, ngramjoin, packing, prefixjoin, tokenfile, tokens
 from msglake.llm.tokens import default_tokenizer
-from msglake.llm.words import word_hashes, words
+from msglake.llm.words import distinct_by_row, word_hashes, words
 
 # Empty, null, blank and very long texts, copies, near copies, and tokenizer edge cases.
 RND = random.Random(5)
@@ -139,6 +139,19 @@ def test_long_lines_that_only_share_words_are_no_candidates(spark):
     assert linededup._partners(rows, 4, 5).count() == 0
 
 
+def test_words_that_occur_once_join_no_lines(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g h i j k"), (2, "l m n o p q r s t u v")], "doc_id long, text string")
+    docs = docs.withColumn("slot", prefixjoin.id_slot())
+    rows = linededup._prefix_rows(docs, prefixjoin.token_rarity(docs, linededup._tokens), 4, 5)
+    assert sorted((r.doc_id, r.pos) for r in rows.collect()) == [(1, -1), (2, -1)]
+
+
+def test_distinct_values_of_rows_that_differ_in_their_lowest_bits():
+    values = np.array([7, 6, 7, 1 << 63, 6, 5, 5, 9], np.uint64)
+    found, starts = distinct_by_row(values, np.array([0, 0, 5, 5, 7, 8]))
+    assert found.tolist() == [6, 7, 1 << 63, 5, 9] and starts.tolist() == [0, 0, 3, 3, 4, 5]
+
+
 def test_a_reworded_question_is_found_and_a_chance_match_is_not(spark):
     def ask(one, two, n):
         return f"When {one} buys {n} apples at 2 dollars each, {two} pays how many dollars in total for them?"
